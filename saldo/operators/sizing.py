@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small.
+
+``broadcast_if_small`` counts at most ``max_rows + 1`` rows of a side (a bounded
+job) and hints a broadcast only under that bound. Above it the side is left
+alone and Spark plans a shuffle join, which AQE may still turn into a
+broadcast once the real size is known.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a reference side that are safe to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
