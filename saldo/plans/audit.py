@@ -43,6 +43,10 @@ class Audit:
         df = self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA)
         self.wh.append("logs", LOG, df)
 
+    @staticmethod
+    def now() -> dt.datetime:
+        return _now()
+
     def start(self, job: str, subject: str = "") -> dt.datetime:
         t = _now()
         self.write([(job, "start", subject, t)])

@@ -103,13 +103,14 @@ class Marts:
         subject = range_subject(s, e)
         started = self.audit.start("balance", subject)
         for lo, hi in _chunks(s, e, chunk_days):
+            chunk_started = self.audit.now()
             prev_day = lo - dt.timedelta(days=1)
             previous = (self.balances().where(F.col("on_date") == F.lit(prev_day))
                         .select("account_rk", "balance_out", "balance_out_rub").checkpoint())
             turnover = self.turnover().where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
             rows = account_balances(self.inputs.accounts, turnover, previous, lo, hi)
             self.wh.replace_slices("dm", BALANCE, rows, [{"on_date": d} for d in days_between(lo, hi)])
-        self.audit.days("balance_day", s, e, started)
+            self.audit.days("balance_day", lo, hi, chunk_started)
         self.audit.end("balance", subject)
 
     def fill_form101(self, report_date=REPORT_DATE, dedupe_versions: bool = False) -> None:
@@ -131,6 +132,41 @@ class Marts:
             self.fill_form101(r)
         return self.counts()
 
+    def recompute_after_append(self, days: list, end) -> None:
+        """After postings were appended on ``days``: refill those turnover days, then balances
+        from the earliest of them (within the filled range) to ``end``."""
+        days = sorted(d for d in days if d <= as_date(end))
+        if not days:
+            return
+        started = self.audit.start("turnover", "recompute")
+        rows = account_turnover(self.inputs.postings.where(F.col("oper_date").isin(days)),
+                                self.inputs.snapshots, self.inputs.rates, days[0], days[-1])
+        self.wh.replace_slices("dm", TURNOVER, rows, [{"on_date": d} for d in days])
+        for d in days:
+            self.audit.write([("turnover_day", "start", d.isoformat(), started),
+                              ("turnover_day", "end", d.isoformat(), self.audit.now())])
+        self.audit.end("turnover", "recompute")
+        self.fill_balances(days[0], end)
+
+    def completed_days(self, job: str):
+        """Days whose ``job`` slice was finished, according to the audit table."""
+        ev = self.audit.events()
+        return (ev.where((F.col("job") == job) & (F.col("event") == "end"))
+                .select(F.to_date("subject").alias("on_date")).distinct())
+
+    def resume(self, start, end) -> None:
+        """Finish a stopped run over [start, end]: refill from the first day not completed.
+
+        Each day is a whole-slice replace, so a half-written day is simply rewritten.
+        """
+        s, e = as_date(start), as_date(end)
+        for job, fill in (("turnover_day", self.fill_turnover), ("balance_day", self.fill_balances)):
+            done = {r.on_date for r in self.completed_days(job)
+                    .where(F.col("on_date").between(F.lit(s), F.lit(e))).collect()}
+            todo = [d for d in days_between(s, e) if d not in done]
+            if todo:
+                fill(todo[0], e)
+
     def counts(self) -> DataFrame:
         def n(name, df):
             return df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -242,3 +278,48 @@ def form101_monthly_series(spark: SparkSession, source_dir: str, start=YEAR_STAR
         "from_date", "to_date", "chapter", "ledger_account", "characteristic",
         "balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total",
         "balance_in_rub", "balance_out_rub")
+
+
+def recompute_after_late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build January's marts, append the late posting delivery, recompute what it touches.
+
+    Only the turnover days that received late rows are refilled, and balances
+    from the earliest such day onward; the result is January's balance mart.
+    """
+    wh = Warehouse.fresh(spark, "late")
+    d = Detail(spark, source_dir)
+    wh.create_detail_tables()
+    wh.append("ds", "ft_posting_f", d.postings.drop("file_line"))
+    inputs = Inputs(wh.read("ds", "ft_posting_f"), d.snapshots, d.accounts, d.rates, d.ledger)
+    m = Marts(wh, inputs)
+    m.build(report_dates=())
+    late = d.late_postings.drop("file_line").checkpoint()
+    wh.append("ds", "ft_posting_f", late)
+    m.inputs.postings = wh.read("ds", "ft_posting_f")
+    days = [r.oper_date for r in late.where(F.col("oper_date").between(F.lit(MONTH_START), F.lit(MONTH_END)))
+            .select("oper_date").distinct().collect()]
+    m.recompute_after_append(days, MONTH_END)
+    return _range(m.balances(), MONTH_START, MONTH_END)
+
+
+def form101_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill Form 101, export it to one CSV file, and read the file back with the report's types."""
+    from saldo.plans.report_io import export_report, read_report_csv
+    m = marts_for(spark, source_dir, "export")
+    m.build()
+    path = m.wh.path("export", "dm_f101_round_f.csv")
+    export_report(m.wh, path, m.audit)
+    return read_report_csv(spark, path)
+
+
+def form101_import_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export Form 101 and import the file twice into the copy table (created empty first)."""
+    from saldo.plans.report_io import export_report, import_report
+    from saldo.plans.warehouse import F101_COPY
+    m = marts_for(spark, source_dir, "import")
+    m.build()
+    path = m.wh.path("export", "dm_f101_round_f.csv")
+    export_report(m.wh, path, m.audit)
+    import_report(m.wh, path, m.audit)
+    import_report(m.wh, path, m.audit)
+    return m.wh.read("dm", F101_COPY).select(*F101_SCHEMA.names)

@@ -75,7 +75,7 @@ class Warehouse:
         return self.spark.table(self.table(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.db(layer))
+        return self.spark.catalog.tableExists(f"{self.db(layer)}.{name}")
 
     # -- DDL -------------------------------------------------------------
     def create_layers(self) -> None:
@@ -121,8 +121,16 @@ class Warehouse:
         cols = self.read(layer, name).columns
         return df.select(*cols)
 
+    def _partitions(self, layer: str, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.db(layer)}.{name}") if c.isPartition]
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
-        self._in_table_order(df, layer, name).write.insertInto(self.table(layer, name))
+        parts = self._partitions(layer, name)
+        out = self._in_table_order(df, layer, name)
+        if parts:
+            # Few files per slice; AQE splits a hot slice and merges small ones.
+            out = out.hint("rebalance", *parts)
+        out.write.insertInto(self.table(layer, name))
 
     def overwrite(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace the whole table (the input must not read this table)."""
