@@ -224,3 +224,34 @@ def money_flow_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of accounts over credit-to-debit posting flow."""
     return graph.page_rank(Detail(spark, source_dir).postings)
+
+
+# -- scores, forecasts and segments ------------------------------------------
+
+def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each posting line for how unusual it is against its accounts' history."""
+    from saldo.operators.modeling import posting_anomaly_scores as score
+    d = Detail(spark, source_dir)
+    return score(d.postings, d.accounts)
+
+
+def account_balance_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 14) -> DataFrame:
+    """Linear-trend forecast of each account's balance for the two weeks after January."""
+    from saldo.operators.modeling import balance_forecast
+    m = _january_balances(spark, source_dir, "forecast")
+    return balance_forecast(m.balances(), MONTH_START, MONTH_END, horizon_days)
+
+
+def account_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means segments of accounts by posting volume, frequency, weekday and side mix."""
+    from saldo.operators.modeling import behaviour_clusters
+    return behaviour_clusters(Detail(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def daily_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's daily rouble turnover per ledger account, from the year's turnover mart."""
+    from saldo.operators.modeling import ledger_turnover_forecast
+    m = marts_for(spark, source_dir, "turnover-forecast")
+    m.fill_turnover(YEAR_START, YEAR_END)
+    return ledger_turnover_forecast(m.turnover(), m.inputs.accounts, YEAR_END,
+                                    dt.date(2019, 1, 1), dt.date(2019, 1, 31))
