@@ -28,10 +28,14 @@ class Audit:
     def __init__(self, wh: Warehouse):
         self.wh = wh
         wh.create_log()
+        self._next = None
 
     def _next_id(self) -> int:
-        top = self.wh.read("logs", LOG).agg(F.max("log_id")).first()[0]
-        return 0 if top is None else top + 1
+        # One writer per warehouse: read the highest id once, then count on.
+        if self._next is None:
+            top = self.wh.read("logs", LOG).agg(F.max("log_id")).first()[0]
+            self._next = 0 if top is None else top + 1
+        return self._next
 
     def write(self, events: list[tuple[str, str, str, dt.datetime]]) -> None:
         """Append (job, event, subject, time) events in order."""
@@ -42,6 +46,7 @@ class Audit:
                 for i, (job, ev, subj, t) in enumerate(events)]
         df = self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA)
         self.wh.append("logs", LOG, df)
+        self._next = base + len(rows)
 
     @staticmethod
     def now() -> dt.datetime:
