@@ -49,15 +49,6 @@ class Inputs:
     def from_source(cls, spark: SparkSession, source_dir: str) -> "Inputs":
         return cls.from_detail(Detail(spark, source_dir))
 
-    def materialized(self) -> "Inputs":
-        """Reference tables deduplicated once and checkpointed to the shared folder.
-
-        Chunked runs and repeated reports then scan the checkpoint instead of
-        re-deriving the loaded view each time; postings stay as they are.
-        """
-        return Inputs(self.postings, self.snapshots.checkpoint(), self.accounts.checkpoint(),
-                      self.rates.checkpoint(), self.ledger.checkpoint())
-
 
 class Marts:
     """The mart jobs over one warehouse."""
@@ -199,9 +190,12 @@ def _chunks(s: dt.date, e: dt.date, chunk_days: int | None):
 
 
 def marts_for(spark: SparkSession, source_dir: str, label: str) -> Marts:
-    """Mart jobs over a fresh warehouse, reading the detail tables of ``source_dir`` as loaded."""
-    wh = Warehouse.fresh(spark, label)
-    return Marts(wh, Inputs.from_source(spark, source_dir).materialized())
+    """Mart jobs over a fresh warehouse, reading the detail tables of ``source_dir`` as loaded.
+
+    Reference tables are re-read from Parquet on each pass, which keeps column
+    pruning and filter pushdown (a checkpointed copy would lose both).
+    """
+    return Marts(Warehouse.fresh(spark, label), Inputs.from_source(spark, source_dir))
 
 
 def _range(df: DataFrame, start, end) -> DataFrame:
