@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm import exact_dedup as copies
-from saldo.llm import language, quality
+from saldo.llm import decontaminate, language, licences, line_dedup, mixing, quality
 from saldo.llm import token_counts as tokens
 
 ACCEPT_QUALITY = 0.7
@@ -23,6 +23,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training run reads, and in which pass, so that small sources weigh more."""
+    docs = table(spark, folder, "documents")
+    return mixing.mixed(docs).select("doc_id", "source", "block", "place")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, verbatim or with other figures."""
+    found = decontaminate.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "containment")
+
+
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones outside the held-out quarter."""
     docs = table(spark, folder, "documents")
@@ -37,6 +49,17 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return line_dedup.without_boilerplate(docs, "source", dropped="n_dropped")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licences.licence_labels(table(spark, folder, "documents"))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one letter for letter, and which copy stays."""
     return copies.exact_duplicates(table(spark, folder, "documents"))
