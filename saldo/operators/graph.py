@@ -25,35 +25,44 @@ def nodes(postings: DataFrame) -> DataFrame:
                            .alias("account_rk")).distinct()
 
 
-def connected_components(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """component_rk = smallest account_rk reachable from each account.
+def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(node, label) of every node in ``edges`` (a, b): label is the smallest node it is linked to.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and stay inside the component, and the loop
-    stops when a round changes nothing.
+    Each round points the larger neighbours of every node at its smallest one,
+    then the smaller neighbours likewise, until only stars around the smallest
+    nodes are left. Distances shrink by a constant factor, so a chain of n nodes
+    takes about log n rounds. A hub's neighbours are never gathered in one
+    place: minima are partial aggregates and Spark may split the joins.
     """
-    spark = postings.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = undirected_edges(postings).checkpoint()
-    both = e.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        e.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = nodes(postings).select("account_rk", F.col("account_rk").alias("label")).checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+
+    def star(pairs: DataFrame, larger: bool) -> DataFrame:
+        """``pairs`` has each node beside its neighbours; ``larger`` re-points those above it, else those below."""
+        least = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        moved = pairs.join(least, "a")
+        if larger:
+            return moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        return moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            least.select("a", F.col("low").alias("b"))).where("a <> b")
+
+    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    seen = None
     for _ in range(max_rounds):
-        from_nb = (both.join(labels.withColumnRenamed("account_rk", "src"), "src")
-                   .groupBy(F.col("dst").alias("account_rk")).agg(F.min("label").alias("nb")))
-        step = (labels.join(from_nb, "account_rk", "left")
-                .select("account_rk", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.account_rk"), "left")
-                  .select(F.col("s.account_rk").alias("account_rk"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "account_rk")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("account_rk", F.col("label").alias("component_rk"))
+        fingerprint = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if fingerprint == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
+        seen = fingerprint
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        now = star(star(both, larger=True).distinct(), larger=False).distinct().checkpoint()
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def connected_components(postings: DataFrame) -> DataFrame:
+    """component_rk = smallest account_rk reachable from each account."""
+    labels = components(undirected_edges(postings)).withColumnRenamed("node", "account_rk")
+    return nodes(postings).join(labels, "account_rk", "left").select(
+        "account_rk", F.coalesce("label", "account_rk").alias("component_rk"))
 
 
 def page_rank(postings: DataFrame, damping: float = 0.85, tol: float = 1e-10,
