@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm import exact_dedup as copies
-from saldo.llm import decontaminate, language, licences, line_dedup, mixing, quality
+from saldo.llm import decontaminate, language, licences, line_dedup, mixing, near_dedup, quality
+from saldo.llm import pseudo_likelihood as masked
 from saldo.llm import token_counts as tokens
 
 ACCEPT_QUALITY = 0.7
@@ -49,6 +50,11 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of similar documents and number of similar ones for every document."""
+    return near_dedup.similar_documents(table(spark, folder, "documents"))
+
+
 def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many pages."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
@@ -68,3 +74,9 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document in tokens of a public vocabulary, for context-length budgets."""
     return tokens.token_counts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document reads as text of this corpus."""
+    docs = table(spark, folder, "documents")
+    return masked.scores(docs, masked.train(docs))

@@ -19,8 +19,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_PRIME = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_PRIME, -1, 1 << 64)
+PRIME = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(PRIME, -1, 1 << 64)
 
 # Byte -> lower-cased word byte, or 0 for bytes that separate words.
 WORD_BYTES = np.zeros(256, np.uint8)
@@ -109,8 +109,8 @@ def words(part: Slice) -> Words:
     stops[inner - 1] = inside[1:-1][inner - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(b * powers(_PRIME, n), dtype=np.uint64, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * powers(_INVERSE, n + 1)[starts])
+    np.cumsum(b * powers(PRIME, n), dtype=np.uint64, out=total[1:])
+    hashes = mix((total[ends] - total[starts]) * powers(INVERSE, n + 1)[starts])
     return Words(hashes, np.searchsorted(starts, part.bounds), starts, ends)
 
 
@@ -125,12 +125,12 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(h)
     joined = np.zeros(n, np.uint64)
     for k in range(width):
-        joined[: n - k] += h[k:] * np.uint64(pow(_PRIME, k + 1, 1 << 64))
+        joined[: n - k] += h[k:] * np.uint64(pow(PRIME, k + 1, 1 << 64))
     left = np.repeat(bounds[1:], counts) - np.arange(n)  # words from here to the row's end
     keep = left >= width
     for row in np.flatnonzero((counts > 0) & (counts < width)):
         first = bounds[row]
         keep[first] = True
-        joined[first] = sum(int(h[first + k]) * pow(_PRIME, k + 1, 1 << 64) for k in range(counts[row])) % (1 << 64)
+        joined[first] = sum(int(h[first + k]) * pow(PRIME, k + 1, 1 << 64) for k in range(counts[row])) % (1 << 64)
     made = np.concatenate([[0], np.cumsum(keep)])
     return mix(joined[keep]), made[bounds]
