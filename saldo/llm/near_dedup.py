@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import staged, unused
+from saldo.llm.staging import flag_listed, staged, without_listed
 from saldo.llm.textbytes import INVERSE, PRIME, mix, powers, shingles, slices, words
 from saldo.operators.graph import components
 
@@ -154,7 +154,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     known = classes.select("key", "first_id", "copies").join(cells.select("key").distinct(), "key")
     known = staged(known, "candidates")
-    texts = docs.join(known.select("key", F.col("first_id").alias("doc_id")), "doc_id")
+    texts = (flag_listed(docs, "doc_id", known.select("first_id"), "candidate").where("candidate")
+             .join(known.select("key", F.col("first_id").alias("doc_id")), "doc_id"))
     sets = texts.select("text", "key").mapInArrow(_shingle_sets, "key long, grams array<long>")
     packs = max(1, cells.count() // BLOCK)
     found = staged(cells.join(known.select("key", "copies"), "key").join(sets, "key")
@@ -175,6 +176,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows without doc_id stay, as do rows that repeat the doc_id that stays.
     """
-    name = unused(docs, "similar_id")
-    gone = staged(similar_documents(docs).where("doc_id <> class_id").select(F.col("doc_id").alias(name)).distinct(), "near-copies")
-    return docs.join(gone, docs["doc_id"] == F.col(name), "left_anti")
+    gone = staged(similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
+    return without_listed(docs, "doc_id", gone)
