@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import as_date, lit_date
 from saldo.functions.ledger import balance_sign
 from saldo.functions.money import MONEY, money, to_rubles
-from saldo.operators.sizing import broadcast_if_small
 from saldo.operators.temporal import clipped_days, daily_rates, valid_within
 from saldo.operators.turnover import fail_if
 
@@ -30,7 +29,7 @@ def opening_balance(snapshots: DataFrame, rates: DataFrame, seed_date) -> DataFr
     """Seed rows: the snapshot of ``seed_date`` with its rouble value at the rate in force."""
     d = lit_date(seed_date)
     snap = snapshots.where(F.col("on_date") == d)
-    cal = broadcast_if_small(daily_rates(rates, seed_date, seed_date))
+    cal = daily_rates(rates, seed_date, seed_date)
     out = snap.join(cal, ["currency_rk", "on_date"], "left")
     out = fail_if(out, F.coalesce(F.col("matches"), F.lit(0)) > 1,
                   "two exchange-rate rows match the seed day")
@@ -86,7 +85,9 @@ def account_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFra
 
     def delta(d, c, seed):
         flow = F.coalesce(F.col(d), F.lit(0)) - F.coalesce(F.col(c), F.lit(0))
-        return F.col("sign") * flow + F.coalesce(F.col(seed), F.lit(0))
+        # Not a product with the sign: Spark would cut the decimals of wide factors.
+        signed = F.when(F.col("sign") == 1, flow).when(F.col("sign") == -1, -flow)
+        return signed + F.coalesce(F.col(seed), F.lit(0))
 
     by_day = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

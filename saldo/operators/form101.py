@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import report_period
 from saldo.functions.ledger import is_rouble, ledger_prefix, prefix_number
 from saldo.functions.money import MONEY
-from saldo.operators.sizing import broadcast_if_small
 from saldo.operators.temporal import overlaps_period
 from saldo.schemas import F101_BUCKETS, F101_MEASURES, f101_amount_columns
 
@@ -57,7 +56,7 @@ def form101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnove
                    .join(turn, "account_rk", "left")
                    .join(bal_out, "account_rk", "left")
                    .withColumn("prefix", ledger_prefix(F.col("account_number"))))
-    chart = broadcast_if_small(ledger.select(F.col("ledger_account").alias("ledger_no"), "chapter"))
+    chart = ledger.select(F.col("ledger_account").alias("ledger_no"), "chapter")
     rows = (per_version.withColumn("prefix_no", prefix_number(F.col("prefix")))
             .join(chart, F.col("prefix_no") == F.col("ledger_no"), "left"))
 

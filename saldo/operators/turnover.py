@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import lit_date
 from saldo.functions.money import MONEY, money, to_rubles
-from saldo.operators.sizing import broadcast_if_small
 from saldo.operators.temporal import daily_rates
 
 
@@ -53,7 +52,7 @@ def fail_if(df: DataFrame, condition, message: str) -> DataFrame:
 def with_rates(daily: DataFrame, snapshots: DataFrame, rates: DataFrame, start, end) -> DataFrame:
     """Attach currency and rate (or NULL) to rows keyed by (on_date, account_rk)."""
     cur = account_currency(snapshots)
-    cal = broadcast_if_small(daily_rates(rates, start, end))
+    cal = daily_rates(rates, start, end)
     out = (daily.join(cur, "account_rk", "left")
            .join(cal, ["currency_rk", "on_date"], "left"))
     out = fail_if(out, F.coalesce(F.col("currency_conflict"), F.lit(False)),

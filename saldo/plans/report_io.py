@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from saldo.plans.audit import Audit
 from saldo.plans.warehouse import F101, F101_COPY, Warehouse
 from saldo.schemas import F101_SCHEMA
+from saldo.sources.extracts import ABSENT
 
 
 def export_report(wh: Warehouse, path: str, audit: Audit | None = None) -> None:
@@ -24,13 +25,14 @@ def export_report(wh: Warehouse, path: str, audit: Audit | None = None) -> None:
     report = wh.read("dm", F101)
     cols = [F.col(f.name).cast("string").alias(f.name) for f in F101_SCHEMA.fields]
     (report.select(*cols).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("sep", ",").csv(path))
+     .option("header", True).option("sep", ",")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     audit.end("export", "")
 
 
 def read_report_csv(spark, path: str) -> DataFrame:
     """The exported file with the report's types; header case and column order are free."""
-    raw = spark.read.option("header", True).option("sep", ",").option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("sep", ",").option("inferSchema", False).option("nullValue", ABSENT).csv(path)
     by_lower = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for f in F101_SCHEMA.fields:

@@ -245,7 +245,7 @@ def account_balance_forecast(spark: SparkSession, source_dir: str, horizon_days:
 def account_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """k-means segments of accounts by posting volume, frequency, weekday and side mix."""
     from saldo.operators.modeling import behaviour_clusters
-    return behaviour_clusters(Detail(spark, source_dir).postings, YEAR_START, YEAR_END)
+    return behaviour_clusters(Detail(spark, source_dir).postings)
 
 
 def daily_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,4 +254,4 @@ def daily_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     m = marts_for(spark, source_dir, "turnover-forecast")
     m.fill_turnover(YEAR_START, YEAR_END)
     return ledger_turnover_forecast(m.turnover(), m.inputs.accounts, YEAR_END,
-                                    dt.date(2019, 1, 1), dt.date(2019, 1, 31))
+                                    dt.date(2019, 1, 1), dt.date(2019, 1, 31), YEAR_START)

@@ -3,9 +3,9 @@
 Each layer is a catalog database whose location lies under one warehouse
 folder. Marts are Parquet tables partitioned by their slice columns (day, or
 report period), so replacing a day or a period touches only that slice:
-the requested slices are dropped (Spark deletes their files) and the new rows
-are appended. A slice whose new result is empty therefore ends up empty, and
-rerunning a slice never duplicates it.
+the new rows are computed first and then take the place of the old ones, and
+requested slices without new rows are dropped. A failure leaves the old slices,
+and rerunning a slice never duplicates it.
 
 Tables that must be rewritten from themselves (keyed upserts) are written to a
 staging table first and then copied over, because a table cannot be
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from saldo.schemas import (AUDIT_SCHEMA, BALANCE_SCHEMA, DETAIL_SPECS, F101_SCHEMA,
                            TURNOVER_SCHEMA, TableSpec)
-from saldo.session import ensure_checkpoint_dir, shared_dir
+from saldo.session import ensure_checkpoint_dir, session_conf, shared_dir
 
 LAYERS = ("ds", "dm", "logs")
 TURNOVER = "dm_account_turnover_f"
@@ -147,9 +147,18 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS {specs}")
 
     def replace_slices(self, layer: str, name: str, df: DataFrame, slices: list[dict]) -> None:
-        """Delete-then-insert of whole slices: empty new slices end up empty."""
-        self.drop_slices(layer, name, slices)
-        self.append(layer, name, df)
+        """Replace whole slices; those without new rows end up empty.
+
+        The new rows are computed and written before any old slice goes, so a
+        failure leaves the table as it was.
+        """
+        parts = self._partitions(layer, name)
+        ensure_checkpoint_dir(self.spark)
+        rows = self._in_table_order(df, layer, name).checkpoint()
+        with session_conf(self.spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.hint("rebalance", *parts).write.insertInto(self.table(layer, name), overwrite=True)
+        filled = {tuple(str(v) for v in row) for row in rows.select(*parts).distinct().collect()}
+        self.drop_slices(layer, name, [s for s in slices if tuple(str(s[p]) for p in parts) not in filled])
 
     def rewrite_from_self(self, layer: str, name: str, df: DataFrame) -> None:
         """Overwrite a table with a result computed from it, through a staging table."""
