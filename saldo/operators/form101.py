@@ -78,3 +78,14 @@ def form101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnove
     for c in f101_amount_columns(with_r=with_r_columns):
         cols.append(F.lit(None).cast(MONEY).alias(c) if c.startswith("r_") else F.col(c))
     return out.select(*cols)
+
+
+def changed_rows(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Report rows in which any amount differs, with the total amounts of both reports; a missing row has none."""
+    key = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"]
+    amounts = f101_amount_columns(with_r=False)
+    each = lambda report, name: report.select(*key, F.struct(*amounts).alias(name), F.lit(name).alias("of"))
+    both = (each(published, "published").unionByName(each(restated, "restated"), allowMissingColumns=True)
+            .groupBy(*key).agg(*(F.max(F.when(F.col("of") == n, F.col(n))).alias(n) for n in ("published", "restated"))))
+    totals = [F.col(f"{n}.{m}_total").alias(f"{n}_{m}") for m in F101_MEASURES for n in ("published", "restated")]
+    return both.where(~F.col("published").eqNullSafe(F.col("restated"))).select(*key, *totals)

@@ -17,11 +17,12 @@ from saldo.operators.temporal import daily_rates, overlapping_pairs
 from saldo.schemas import TableSpec
 
 
-def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+def violations(df: DataFrame, spec: TableSpec, unreadable: str | None = None) -> DataFrame:
     """(table_name, column_name, rule, violations) for rows breaking not-null and length rules.
 
     'null': a required column is NULL or an empty string. 'length': more
-    characters than declared (trailing blanks count). One scan per table.
+    characters than declared (trailing blanks count). 'format': a date or number
+    that is listed in the column ``unreadable``, if given. One scan per table.
     """
     checks = []
     for c in spec.required:
@@ -35,6 +36,10 @@ def violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     for c, n in spec.max_lengths.items():
         if c in df.columns:
             checks.append((c, "length", F.length(F.col(c)) > F.lit(n)))
+    if unreadable:
+        for f in spec.schema.fields:
+            if f.name in df.columns and not isinstance(f.dataType, T.StringType):
+                checks.append((f.name, "format", F.exists(unreadable, lambda cell: cell["column_name"] == f.name)))
     if not checks:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, rule string, violations bigint")

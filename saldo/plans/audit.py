@@ -1,25 +1,24 @@
 """The audit table: one row per start or end event of a job or mart day.
 
 The table is append-only and never dropped. Each event stores an increasing
-id and the time it was recorded. Per-day events of a set-based mart run are
-written in one append; their times are those of the run's start and end.
+id and the time it was recorded. Work on many days at once writes the start
+events of all its days in one append before it touches any of them, and their end
+events in one append when all are done, so work that fails leaves starts without
+ends.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import days_between
 from saldo.plans.warehouse import LOG, Warehouse
 from saldo.schemas import AUDIT_SCHEMA
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now().replace(tzinfo=None)
-
-
 def range_subject(start, end) -> str:
     return f"{start}..{end}"
 
@@ -37,37 +36,27 @@ class Audit:
             self._next = 0 if top is None else top + 1
         return self._next
 
-    def write(self, events: list[tuple[str, str, str, dt.datetime]]) -> None:
-        """Append (job, event, subject, time) events in order."""
-        if not events:
-            return
-        base = self._next_id()
-        rows = [(base + i, job, ev, subj, f"{ev} {job} {subj}".strip(), t)
-                for i, (job, ev, subj, t) in enumerate(events)]
-        df = self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA)
-        self.wh.append("logs", LOG, df)
+    def _write(self, event: str, work: tuple[tuple[str, str], ...]) -> None:
+        base, now = self._next_id(), dt.datetime.now()
+        rows = [(base + i, job, event, subject, f"{event} {job} {subject}".strip(), now) for i, (job, subject) in enumerate(work)]
+        self.wh.append("logs", LOG, self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA))
         self._next = base + len(rows)
 
-    @staticmethod
-    def now() -> dt.datetime:
-        return _now()
-
-    def start(self, job: str, subject: str = "") -> dt.datetime:
-        t = _now()
-        self.write([(job, "start", subject, t)])
-        return t
+    @contextlib.contextmanager
+    def around(self, *work: tuple[str, str], unfinished: Sequence[tuple[str, str]] = ()) -> Iterator[None]:
+        """Log the start of each (job, subject) before the block and its end after it, unless the block fails.
 
-    def end(self, job: str, subject: str = "") -> None:
-        self.write([(job, "end", subject, _now())])
-
-    def days(self, job: str, start, end, started: dt.datetime) -> None:
-        """Start and end events of each day of a set-based run over [start, end]."""
-        finished = _now()
-        evs = []
-        for d in days_between(start, end):
-            evs.append((job, "start", d.isoformat(), started))
-            evs.append((job, "end", d.isoformat(), finished))
-        self.write(evs)
+        ``unfinished`` is work that is known to be refused: it gets no end.
+        """
+        self._write("start", (*work, *unfinished))
+        yield
+        self._write("end", work)
 
     def events(self):
         return self.wh.read("logs", LOG)
+
+    def days(self, job: str) -> dict[dt.date, tuple[int, int]]:
+        """Ids of the latest start and end event of every day of ``job``; -1 where there is none."""
+        latest = lambda event: F.coalesce(F.max(F.when(F.col("event") == event, F.col("log_id"))), F.lit(-1)).alias(event)
+        found = self.events().where(F.col("job") == job).groupBy("subject").agg(latest("start"), latest("end"))
+        return {dt.date.fromisoformat(r["subject"]): (r["start"], r["end"]) for r in found.collect()}

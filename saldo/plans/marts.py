@@ -1,26 +1,25 @@
 """Mart runs: opening balances, turnover, balances and Form 101.
 
 Every job reads its inputs as DataFrames, computes one set-based plan for its
-whole date range, and replaces exactly the slices it covers. Long balance
-ranges run in consecutive chunks (one month by default); each chunk starts
-from the previous chunk's last day as written in the balance mart, which also
-cuts the lineage between chunks.
+whole date range, and replaces exactly the slices it covers.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import as_date, days_between, month_end, report_period
+from saldo.functions.dates import as_date, day_series, days_between, lit_date, report_period
+from saldo.functions.money import WIDE
 from saldo.operators.balances import account_balances, opening_balance
-from saldo.operators.form101 import form101
+from saldo.operators.form101 import changed_rows, form101
 from saldo.operators.turnover import account_turnover
 from saldo.plans.audit import Audit, range_subject
-from saldo.plans.warehouse import BALANCE, F101, TURNOVER, Warehouse
+from saldo.plans.warehouse import BALANCE, F101, F101_RESTATED, TURNOVER, Warehouse
 from saldo.schemas import BALANCE_SCHEMA, F101_SCHEMA, TURNOVER_SCHEMA, f101_amount_columns
 from saldo.sources.tables import Detail
 
@@ -72,100 +71,98 @@ class Marts:
     # -- jobs --------------------------------------------------------------
     def seed(self, seed_date=SEED_DATE, audited: bool = True) -> None:
         """Empty the balance mart and write the opening snapshot of ``seed_date``."""
-        subject = as_date(seed_date).isoformat()
-        if audited:
-            self.audit.start("seed", subject)
         rows = opening_balance(self.inputs.snapshots, self.inputs.rates, seed_date)
-        self.wh.truncate("dm", BALANCE)
-        self.wh.append("dm", BALANCE, rows)
-        if audited:
-            self.audit.end("seed", subject)
+        with self.audit.around(("seed", as_date(seed_date).isoformat())) if audited else contextlib.nullcontext():
+            self.wh.truncate("dm", BALANCE)
+            self.wh.append("dm", BALANCE, rows)
 
     def fill_turnover(self, start, end, postings: DataFrame | None = None) -> None:
         """Replace the turnover slices of every day of [start, end], empty days included."""
-        s, e = as_date(start), as_date(end)
-        subject = range_subject(s, e)
-        started = self.audit.start("turnover", subject)
-        rows = account_turnover(postings if postings is not None else self.inputs.postings,
-                                self.inputs.snapshots, self.inputs.rates, s, e)
-        self.wh.replace_slices("dm", TURNOVER, rows, [{"on_date": d} for d in days_between(s, e)])
-        self.audit.days("turnover_day", s, e, started)
-        self.audit.end("turnover", subject)
-
-    def fill_balances(self, start, end, chunk_days: int | None = None) -> None:
+        self.refill_turnover(days_between(start, end), postings, range_subject(as_date(start), as_date(end)))
+
+    def refill_turnover(self, days: list[dt.date], postings: DataFrame | None = None, subject: str = "recompute") -> None:
+        """Replace the turnover slices of ``days``, given in order, which may have gaps."""
+        postings = self.inputs.postings if postings is None else postings
+        with self.audit.around(("turnover", subject), *_day_work("turnover_day", days)):
+            if days:
+                if len(days) <= (days[-1] - days[0]).days:
+                    postings = postings.where(F.col("oper_date").isin(days))
+                rows = account_turnover(postings, self.inputs.snapshots, self.inputs.rates, days[0], days[-1])
+                self.wh.replace_slices("dm", TURNOVER, rows, [{"on_date": d} for d in days])
+
+    def fill_balances(self, start, end) -> None:
         """Replace balance slices of [start, end], each day building on the day before.
 
-        The day before ``start`` is read from the balance mart. With
-        ``chunk_days`` (or for ranges longer than a month) the range runs in
-        consecutive chunks aligned to months.
+        The day before ``start`` is read from the balance mart.
         """
         s, e = as_date(start), as_date(end)
-        subject = range_subject(s, e)
-        started = self.audit.start("balance", subject)
-        for lo, hi in _chunks(s, e, chunk_days):
-            chunk_started = self.audit.now()
-            prev_day = lo - dt.timedelta(days=1)
-            previous = (self.balances().where(F.col("on_date") == F.lit(prev_day))
-                        .select("account_rk", "balance_out", "balance_out_rub").checkpoint())
-            turnover = self.turnover().where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-            rows = account_balances(self.inputs.accounts, turnover, previous, lo, hi)
-            self.wh.replace_slices("dm", BALANCE, rows, [{"on_date": d} for d in days_between(lo, hi)])
-            self.audit.days("balance_day", lo, hi, chunk_started)
-        self.audit.end("balance", subject)
-
-    def fill_form101(self, report_date=REPORT_DATE, dedupe_versions: bool = False) -> None:
+        days = days_between(s, e)
+        with self.audit.around(("balance", range_subject(s, e)), *_day_work("balance_day", days)):
+            previous = (self.balances().where(F.col("on_date") == F.lit(s - dt.timedelta(days=1)))
+                        .select("account_rk", "balance_out", "balance_out_rub"))
+            rows = account_balances(self.inputs.accounts, self.turnover(), previous, s, e)
+            self.wh.replace_slices("dm", BALANCE, rows, [{"on_date": d} for d in days])
+
+    def fill_form101(self, report_date=REPORT_DATE, dedupe_versions: bool = False, table: str = F101) -> None:
         frm, to = report_period(report_date)
-        subject = range_subject(frm, to)
-        self.audit.start("form101", subject)
-        rows = form101(self.inputs.accounts, self.inputs.ledger, self.balances(), self.turnover(),
-                       report_date, dedupe_versions=dedupe_versions)
-        self.wh.replace_slices("dm", F101, rows, [{"from_date": frm, "to_date": to}])
-        self.audit.end("form101", subject)
+        with self.audit.around(("form101", range_subject(frm, to))):
+            rows = form101(self.inputs.accounts, self.inputs.ledger, self.balances(), self.turnover(),
+                           report_date, dedupe_versions=dedupe_versions)
+            self.wh.replace_slices("dm", table, rows, [{"from_date": frm, "to_date": to}])
 
     def build(self, seed_date=SEED_DATE, start=MONTH_START, end=MONTH_END,
-              report_dates=(REPORT_DATE,), chunk_days: int | None = None) -> DataFrame:
+              report_dates=(REPORT_DATE,)) -> DataFrame:
         """Seed, turnover, balances, then Form 101; returns each mart's row count."""
         self.seed(seed_date, audited=False)
         self.fill_turnover(start, end)
-        self.fill_balances(start, end, chunk_days)
+        self.fill_balances(start, end)
         for r in report_dates:
             self.fill_form101(r)
         return self.counts()
 
-    def recompute_after_append(self, days: list, end) -> None:
-        """After postings were appended on ``days``: refill those turnover days, then balances
-        from the earliest of them (within the filled range) to ``end``."""
-        days = sorted(d for d in days if d <= as_date(end))
-        if not days:
-            return
-        started = self.audit.start("turnover", "recompute")
-        rows = account_turnover(self.inputs.postings.where(F.col("oper_date").isin(days)),
-                                self.inputs.snapshots, self.inputs.rates, days[0], days[-1])
-        self.wh.replace_slices("dm", TURNOVER, rows, [{"on_date": d} for d in days])
-        for d in days:
-            self.audit.write([("turnover_day", "start", d.isoformat(), started),
-                              ("turnover_day", "end", d.isoformat(), self.audit.now())])
-        self.audit.end("turnover", "recompute")
-        self.fill_balances(days[0], end)
-
-    def completed_days(self, job: str):
-        """Days whose ``job`` slice was finished, according to the audit table."""
-        ev = self.audit.events()
-        return (ev.where((F.col("job") == job) & (F.col("event") == "end"))
-                .select(F.to_date("subject").alias("on_date")).distinct())
+    def catch_up_balances(self, start, end) -> None:
+        """Refill balances from the first day of [start, end] that is behind, to ``end``.
+
+        A day is behind if its balances were not finished, or if its turnover was
+        written after them.
+        """
+        turnover, balances = self.audit.days("turnover_day"), self.audit.days("balance_day")
+        for day in days_between(start, end):
+            if _unfinished(balances, day) or turnover.get(day, (-1, -1))[1] > balances[day][0]:
+                self.fill_balances(day, end)
+                return
+
+    def recompute_after_append(self, days: list[dt.date], start, end) -> None:
+        """After postings were appended on ``days``: refill the turnover of those within [start, end], then balances."""
+        touched = sorted(d for d in days if as_date(start) <= d <= as_date(end))
+        if touched:
+            self.refill_turnover(touched)
+        self.catch_up_balances(start, end)
 
     def resume(self, start, end) -> None:
-        """Finish a stopped run over [start, end]: refill from the first day not completed.
+        """Finish a stopped run over [start, end], wherever it stopped.
 
-        Each day is a whole-slice replace, so a half-written day is simply rewritten.
+        A day whose latest start event has no end after it is written again as a
+        whole, with all days after it.
         """
-        s, e = as_date(start), as_date(end)
-        for job, fill in (("turnover_day", self.fill_turnover), ("balance_day", self.fill_balances)):
-            done = {r.on_date for r in self.completed_days(job)
-                    .where(F.col("on_date").between(F.lit(s), F.lit(e))).collect()}
-            todo = [d for d in days_between(s, e) if d not in done]
-            if todo:
-                fill(todo[0], e)
+        logged = self.audit.days("turnover_day")
+        open_days = [d for d in days_between(start, end) if _unfinished(logged, d)]
+        if open_days:
+            self.fill_turnover(open_days[0], end)
+        self.catch_up_balances(start, end)
+
+    def day_log(self, start, end) -> DataFrame:
+        """What the turnover mart holds for each day of [start, end], and how often the log saw it start and end."""
+        days = self.wh.spark.range(1).select(F.explode(day_series(lit_date(start), lit_date(end))).alias("on_date"))
+        held = self.turnover().groupBy("on_date").agg(
+            F.count("*").alias("turnover_rows"), F.sum("credit_amount_rub").alias("credit_rub"), F.sum("debet_amount_rub").alias("debet_rub"))
+        seen = (self.audit.events().where(F.col("job") == "turnover_day").groupBy(F.to_date("subject").alias("on_date"))
+                .agg(F.count_if(F.col("event") == "start").alias("starts"), F.count_if(F.col("event") == "end").alias("ends")))
+        none = F.lit(0)
+        return days.join(held, "on_date", "left").join(seen, "on_date", "left").select(
+            "on_date", F.coalesce("turnover_rows", none).alias("turnover_rows"),
+            *(F.coalesce(c, none).cast(WIDE).alias(c) for c in ("credit_rub", "debet_rub")),
+            *(F.coalesce(c, none).alias(c) for c in ("starts", "ends")))
 
     def counts(self) -> DataFrame:
         def n(name, df):
@@ -176,17 +173,13 @@ class Marts:
                 .unionByName(n(F101, self.wh.read("dm", F101))))
 
 
-def _chunks(s: dt.date, e: dt.date, chunk_days: int | None):
-    if s > e:
-        return []
-    if chunk_days is None and (e - s).days < 31:
-        return [(s, e)]
-    out, lo = [], s
-    while lo <= e:
-        hi = lo + dt.timedelta(days=chunk_days - 1) if chunk_days else month_end(lo)
-        out.append((lo, min(hi, e)))
-        lo = min(hi, e) + dt.timedelta(days=1)
-    return out
+def _unfinished(logged: dict[dt.date, tuple[int, int]], day: dt.date) -> bool:
+    started, ended = logged.get(day, (-1, -1))
+    return ended <= started
+
+
+def _day_work(job: str, days: list[dt.date]) -> list[tuple[str, str]]:
+    return [(job, d.isoformat()) for d in days]
 
 
 def marts_for(spark: SparkSession, source_dir: str, label: str) -> Marts:
@@ -284,28 +277,48 @@ def form101_monthly_series(spark: SparkSession, source_dir: str, start=YEAR_STAR
         "balance_in_rub", "balance_out_rub")
 
 
+def _with_own_postings(spark: SparkSession, source_dir: str, label: str) -> tuple[Marts, Detail]:
+    """Marts over a fresh warehouse that holds its own posting table, to which deliveries can be appended."""
+    wh, d = Warehouse.fresh(spark, label), Detail(spark, source_dir)
+    wh.create_detail_tables()
+    wh.append("ds", "ft_posting_f", d.postings)
+    return Marts(wh, Inputs(wh.read("ds", "ft_posting_f"), d.snapshots, d.accounts, d.rates, d.ledger)), d
+
+
+def _append_late(m: Marts, late: DataFrame, start, end) -> None:
+    """Append a late delivery and recompute the days of [start, end] that it touches."""
+    m.wh.append("ds", "ft_posting_f", late)
+    m.inputs.postings = m.wh.read("ds", "ft_posting_f")
+    m.recompute_after_append([r.oper_date for r in late.select("oper_date").distinct().collect()], start, end)
+
+
 def recompute_after_late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build January's marts, append the late posting delivery, recompute what it touches.
 
     Only the turnover days that received late rows are refilled, and balances
     from the earliest such day onward; the result is January's balance mart.
     """
-    wh = Warehouse.fresh(spark, "late")
-    d = Detail(spark, source_dir)
-    wh.create_detail_tables()
-    wh.append("ds", "ft_posting_f", d.postings.drop("file_line"))
-    inputs = Inputs(wh.read("ds", "ft_posting_f"), d.snapshots, d.accounts, d.rates, d.ledger)
-    m = Marts(wh, inputs)
+    m, d = _with_own_postings(spark, source_dir, "late")
     m.build(report_dates=())
-    late = d.late_postings.drop("file_line").checkpoint()
-    wh.append("ds", "ft_posting_f", late)
-    m.inputs.postings = wh.read("ds", "ft_posting_f")
-    days = [r.oper_date for r in late.where(F.col("oper_date").between(F.lit(MONTH_START), F.lit(MONTH_END)))
-            .select("oper_date").distinct().collect()]
-    m.recompute_after_append(days, MONTH_END)
+    _append_late(m, d.late_postings, MONTH_START, MONTH_END)
     return _range(m.balances(), MONTH_START, MONTH_END)
 
 
+def form101_restatement(spark: SparkSession, source_dir: str, start=MONTH_START, end=dt.date(2018, 2, 28),
+                        report_dates=(REPORT_DATE, dt.date(2018, 3, 1))) -> DataFrame:
+    """Rows of the published Form 101 that late postings change, with the total amounts before and after.
+
+    The published report stays as it is; the restated one is written to a table of its own.
+    """
+    m, d = _with_own_postings(spark, source_dir, "restatement")
+    m.build(start=start, end=end, report_dates=report_dates)
+    _append_late(m, d.late_postings, start, end)
+    m.wh.create_table("dm", F101_RESTATED, F101_SCHEMA, ("from_date", "to_date"))
+    for r in report_dates:
+        m.fill_form101(r, table=F101_RESTATED)
+    return changed_rows(m.report(), m.wh.read("dm", F101_RESTATED))
+
+
 def form101_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill Form 101, export it to one CSV file, and read the file back with the report's types."""
     from saldo.plans.report_io import export_report, read_report_csv

@@ -20,14 +20,12 @@ from saldo.sources.extracts import ABSENT
 
 
 def export_report(wh: Warehouse, path: str, audit: Audit | None = None) -> None:
-    audit = audit or Audit(wh)
-    audit.start("export", "")
     report = wh.read("dm", F101)
     cols = [F.col(f.name).cast("string").alias(f.name) for f in F101_SCHEMA.fields]
-    (report.select(*cols).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("sep", ",")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    audit.end("export", "")
+    with (audit or Audit(wh)).around(("export", "")):
+        (report.select(*cols).coalesce(1).write.mode("overwrite")
+         .option("header", True).option("sep", ",")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_report_csv(spark, path: str) -> DataFrame:
@@ -48,8 +46,6 @@ def read_report_csv(spark, path: str) -> DataFrame:
 
 def import_report(wh: Warehouse, path: str, audit: Audit | None = None) -> None:
     """Append the exported file to the copy table, creating it empty if missing."""
-    audit = audit or Audit(wh)
-    audit.start("import", "")
-    wh.create_like("dm", F101_COPY, "dm", F101)
-    wh.append("dm", F101_COPY, read_report_csv(wh.spark, path))
-    audit.end("import", "")
+    with (audit or Audit(wh)).around(("import", "")):
+        wh.create_like("dm", F101_COPY, "dm", F101)
+        wh.append("dm", F101_COPY, read_report_csv(wh.spark, path))

@@ -1,8 +1,8 @@
 """Checks and analyses over one folder of detail tables.
 
 Each function takes (spark, folder of detail tables) and returns a
-DataFrame. Those that rest on the marts build them first in a fresh
-warehouse (as the mart jobs do) and read the written marts back.
+DataFrame. Turnover and balances are computed as the mart jobs do, but as part
+of the same plan: nothing is written.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_end, month_starts
 from saldo.operators import analytics, graph, quality, sketches
+from saldo.operators.balances import account_balances, opening_balance
 from saldo.operators.temporal import rate_calendar, valid_on
-from saldo.operators.turnover import fail_if
-from saldo.plans.marts import (MONTH_END, MONTH_START, SEED_DATE, YEAR_END, YEAR_START,
-                               marts_for)
+from saldo.operators.turnover import account_turnover, fail_if
+from saldo.plans.marts import MONTH_END, MONTH_START, SEED_DATE, YEAR_END, YEAR_START
 from saldo.schemas import DETAIL_SPECS
 from saldo.sources.tables import Detail
 
@@ -121,77 +121,79 @@ def ledger_pair_flows_monthly(spark: SparkSession, source_dir: str, start=YEAR_S
     return analytics.ledger_pair_flows(d.postings, d.accounts, d.snapshots, d.rates, start, end)
 
 
-# -- analyses on the marts -----------------------------------------------------
+# -- analyses of turnover and balances -------------------------------------------
 
-def ledger_daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily rouble turnover rolled up by second-order ledger account."""
-    m = marts_for(spark, source_dir, "ledger-daily")
-    m.fill_turnover(MONTH_START, MONTH_END)
-    return analytics.ledger_daily_turnover(m.turnover(), m.inputs.accounts)
+def _turnover(d: Detail, start, end) -> DataFrame:
+    return account_turnover(d.postings, d.snapshots, d.rates, start, end)
+
+
+def _seed(d: Detail) -> DataFrame:
+    return opening_balance(d.snapshots, d.rates, SEED_DATE)
+
+
+def _balances(d: Detail, start, end) -> DataFrame:
+    return account_balances(d.accounts, _turnover(d, start, end), _seed(d), start, end)
 
 
-def _january_balances(spark, source_dir, label):
-    m = marts_for(spark, source_dir, label)
-    m.seed(SEED_DATE, audited=False)
-    m.fill_turnover(MONTH_START, MONTH_END)
-    m.fill_balances(MONTH_START, MONTH_END)
-    return m
+def ledger_daily_turnover(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+    """Daily rouble turnover rolled up by second-order ledger account."""
+    d = Detail(spark, source_dir)
+    return analytics.ledger_daily_turnover(_turnover(d, start, end), d.accounts)
 
 
-def currency_exposure_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def currency_exposure_daily(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Daily rouble balances summed by account currency code."""
-    m = _january_balances(spark, source_dir, "exposure")
-    bal = m.balances().where(F.col("on_date") >= F.lit(MONTH_START))
-    return analytics.currency_exposure(bal, m.inputs.accounts)
+    d = Detail(spark, source_dir)
+    return analytics.currency_exposure(_balances(d, start, end), d.accounts)
 
 
-def negative_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def negative_balance_days(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Account-days with a negative closing balance in own currency."""
-    m = _january_balances(spark, source_dir, "negative")
-    bal = m.balances().where(F.col("on_date") >= F.lit(MONTH_START))
-    return analytics.negative_balance_days(bal, m.inputs.accounts)
+    d = Detail(spark, source_dir)
+    return analytics.negative_balance_days(_balances(d, start, end), d.accounts)
 
 
-def balance_turnover_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def balance_turnover_reconciliation(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Accounts whose month-end balance is not opening balance plus signed month turnover."""
-    m = _january_balances(spark, source_dir, "reconcile")
-    seed = m.balances().where(F.col("on_date") == F.lit(SEED_DATE))
-    return analytics.turnover_reconciliation(seed, m.turnover(), m.balances(), m.inputs.accounts,
-                                             MONTH_START, MONTH_END)
+    d = Detail(spark, source_dir)
+    return analytics.turnover_reconciliation(_seed(d), _turnover(d, start, end), _balances(d, start, end), d.accounts, start, end)
 
 
-def posting_double_entry_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def posting_double_entry_check(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """Per day: total rouble debit vs credit turnover, and the posting count."""
-    m = marts_for(spark, source_dir, "double-entry")
-    m.fill_turnover(MONTH_START, MONTH_END)
-    return analytics.double_entry_check(m.turnover(), m.inputs.postings, MONTH_START, MONTH_END)
+    d = Detail(spark, source_dir)
+    return analytics.double_entry_check(_turnover(d, start, end), d.postings, start, end)
 
 
-def top_accounts_by_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_accounts_by_turnover(spark: SparkSession, source_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     """The ten accounts with the largest rouble turnover in each month of the year."""
-    m = marts_for(spark, source_dir, "top")
-    m.fill_turnover(YEAR_START, YEAR_END)
-    return analytics.top_accounts_by_month(m.turnover())
+    return analytics.top_accounts_by_month(_turnover(Detail(spark, source_dir), start, end))
 
 
-def month_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+def month_end_balances(spark: SparkSession, source_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
     """Balances on each month end of the year, from a full year of daily balances."""
-    m = marts_for(spark, source_dir, "month-end")
-    m.seed(SEED_DATE, audited=False)
-    m.fill_turnover(YEAR_START, YEAR_END)
-    m.fill_balances(YEAR_START, YEAR_END)
-    ends = [month_end(d) for d in month_starts(YEAR_START, YEAR_END)]
-    return m.balances().where(F.col("on_date").isin(ends))
+    ends = [month_end(d) for d in month_starts(start, end)]
+    return _balances(Detail(spark, source_dir), start, end).where(F.col("on_date").isin(ends))
 
 
 def balance_snapshot_reconciliation(spark: SparkSession, source_dir: str,
                                     day=dt.date(2018, 6, 30)) -> DataFrame:
     """Computed balances on a later day vs the snapshots delivered for it."""
-    m = marts_for(spark, source_dir, "snapshot-check")
-    m.seed(SEED_DATE, audited=False)
-    m.fill_turnover(YEAR_START, day)
-    m.fill_balances(YEAR_START, day)
-    return analytics.snapshot_reconciliation(m.balances(), m.inputs.snapshots, day)
+    d = Detail(spark, source_dir)
+    return analytics.snapshot_reconciliation(_balances(d, YEAR_START, day), d.snapshots, day)
+
+
+def account_statements(spark: SparkSession, source_dir: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
+    """Statement lines of all accounts for a month, with counterparties and the day's balances."""
+    d = Detail(spark, source_dir)
+    balances = _seed(d).unionByName(_balances(d, start, end))
+    return analytics.account_statements(d.postings, d.accounts, balances, start, end)
+
+
+def currency_revaluation_monthly(spark: SparkSession, source_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Month-end rouble balances beside own-currency balances at the rate of the day."""
+    d = Detail(spark, source_dir)
+    return analytics.currency_revaluation(month_end_balances(spark, source_dir, start, end), d.accounts, d.snapshots, d.rates, start, end)
 
 
 # -- approximate summaries and graph analyses --------------------------------
@@ -238,20 +240,20 @@ def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_balance_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 14) -> DataFrame:
     """Linear-trend forecast of each account's balance for the two weeks after January."""
     from saldo.operators.modeling import balance_forecast
-    m = _january_balances(spark, source_dir, "forecast")
-    return balance_forecast(m.balances(), MONTH_START, MONTH_END, horizon_days)
+    balances = _balances(Detail(spark, source_dir), MONTH_START, MONTH_END)
+    return balance_forecast(balances, MONTH_START, MONTH_END, horizon_days)
 
 
 def account_behaviour_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """k-means segments of accounts by posting volume, frequency, weekday and side mix."""
     from saldo.operators.modeling import behaviour_clusters
-    return behaviour_clusters(Detail(spark, source_dir).postings)
+    d = Detail(spark, source_dir)
+    return behaviour_clusters(d.postings, d.accounts)
 
 
 def daily_turnover_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next month's daily rouble turnover per ledger account, from the year's turnover mart."""
+    """Next month's daily rouble turnover per ledger account, from a year of turnover."""
     from saldo.operators.modeling import ledger_turnover_forecast
-    m = marts_for(spark, source_dir, "turnover-forecast")
-    m.fill_turnover(YEAR_START, YEAR_END)
-    return ledger_turnover_forecast(m.turnover(), m.inputs.accounts, YEAR_END,
+    d = Detail(spark, source_dir)
+    return ledger_turnover_forecast(_turnover(d, YEAR_START, YEAR_END), d.accounts, YEAR_END,
                                     dt.date(2019, 1, 1), dt.date(2019, 1, 31), YEAR_START)

@@ -17,7 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo.schemas import (AUDIT_SCHEMA, BALANCE_SCHEMA, DETAIL_SPECS, F101_SCHEMA,
@@ -29,6 +30,7 @@ TURNOVER = "dm_account_turnover_f"
 BALANCE = "dm_account_balance_f"
 F101 = "dm_f101_round_f"
 F101_COPY = "dm_f101_round_f_v2"
+F101_RESTATED = "dm_f101_round_f_restated"
 LOG = "logs"
 
 
@@ -51,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = name
+        self._slice_columns: dict[tuple[str, str], list[str]] = {}
         ensure_checkpoint_dir(spark)
 
     @classmethod
@@ -89,6 +92,7 @@ class Warehouse:
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(layer, name)} ({cols}) "
                        f"USING parquet{part}")
+        self._slice_columns.setdefault((layer, name), list(partition_by))
 
     def create_like(self, layer: str, name: str, like_layer: str, like: str) -> None:
         """An empty table with the schema of another (created only if missing)."""
@@ -122,7 +126,12 @@ class Warehouse:
         return df.select(*cols)
 
     def _partitions(self, layer: str, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.db(layer)}.{name}") if c.isPartition]
+        """The slice columns of a table; they never change, so the catalog is asked once."""
+        key = layer, name
+        if key not in self._slice_columns:
+            columns = self.spark.catalog.listColumns(f"{self.db(layer)}.{name}")
+            self._slice_columns[key] = [c.name for c in columns if c.isPartition]
+        return self._slice_columns[key]
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         parts = self._partitions(layer, name)
@@ -146,19 +155,21 @@ class Warehouse:
                 for s in slices[i:i + step])
             self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS {specs}")
 
-    def replace_slices(self, layer: str, name: str, df: DataFrame, slices: list[dict]) -> None:
-        """Replace whole slices; those without new rows end up empty.
+    def replace_slices(self, layer: str, name: str, df: DataFrame, slices: list[dict]) -> list[tuple[str, ...]]:
+        """Replace whole slices; those without new rows end up empty. Returns the slices that got rows, as text.
 
-        The new rows are computed and written before any old slice goes, so a
-        failure leaves the table as it was.
+        New files take the place of old ones only when all are written, so a
+        failure leaves the table as it was. ``df`` may read other slices of it.
         """
-        parts = self._partitions(layer, name)
-        ensure_checkpoint_dir(self.spark)
-        rows = self._in_table_order(df, layer, name).checkpoint()
+        parts, filled = self._partitions(layer, name), Observation()
+        slice_text = F.concat_ws("|", *(F.col(p).cast("string") for p in parts))
+        rows = (self._in_table_order(df, layer, name).hint("rebalance", *parts)
+                .observe(filled, F.concat_ws("\n", F.collect_set(slice_text)).alias("slices")))
         with session_conf(self.spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            rows.hint("rebalance", *parts).write.insertInto(self.table(layer, name), overwrite=True)
-        filled = {tuple(str(v) for v in row) for row in rows.select(*parts).distinct().collect()}
-        self.drop_slices(layer, name, [s for s in slices if tuple(str(s[p]) for p in parts) not in filled])
+            rows.write.insertInto(self.table(layer, name), overwrite=True)
+        found = sorted(tuple(line.split("|")) for line in filled.get["slices"].split("\n") if line)
+        self.drop_slices(layer, name, [s for s in slices if tuple(str(s[p]) for p in parts) not in found])
+        return found
 
     def rewrite_from_self(self, layer: str, name: str, df: DataFrame) -> None:
         """Overwrite a table with a result computed from it, through a staging table."""

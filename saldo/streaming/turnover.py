@@ -1,16 +1,13 @@
 """Streaming turnover and balances.
 
-Postings arrive as files in a folder. A stateful streaming aggregation keeps
-the exact per-(day, account) credit and debit sums in Spark's checkpointed
-state store, and emits, per micro-batch, the sums of every key that changed.
-The sink converts them to roubles (static snapshot and rate tables) and
-replaces the affected day slices of the turnover mart: each slice is rebuilt
-from the mart's untouched rows plus the new absolute sums, so replaying a
-micro-batch after a restart writes the same slices again and nothing is
-counted twice.
-
-The running-balance job additionally recomputes balances forward from the
-earliest changed day after each micro-batch.
+Postings arrive as files in a folder. Every micro-batch is landed by posting day;
+the turnover of the days it belongs to is then computed anew from all that has
+landed for them, and replaces their slices of the mart. Nothing is added to an
+old result, so a replayed micro-batch ends in the same mart, and no state grows
+with the number of accounts.
+
+If balances are wanted, those of the whole range are kept up to date: after each
+micro-batch they are refilled from the first day that is behind its turnover.
 """
 
 from __future__ import annotations
@@ -18,13 +15,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from saldo.functions.money import money, to_rubles
-from saldo.operators.turnover import posting_legs, with_rates
 from saldo.plans.marts import Marts
-from saldo.plans.warehouse import TURNOVER
 from saldo.schemas import FT_POSTING_F
+from saldo.streaming.landing import Landing
 
 
 def posting_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,54 +28,32 @@ def posting_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
-def daily_sums(postings: DataFrame) -> DataFrame:
-    return (posting_legs(postings)
-            .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
-            .agg(F.sum("credit").alias("credit"), F.sum("debit").alias("debit")))
-
-
 class TurnoverSink:
-    """foreachBatch sink: merge changed (day, account) sums into the turnover mart."""
+    """Keeps the turnover mart, and balances of ``balance_range`` if given, equal to what has arrived."""
 
-    def __init__(self, marts: Marts, balances_until: dt.date | None = None,
-                 balances_from: dt.date | None = None):
+    def __init__(self, marts: Marts, balance_range: tuple[dt.date, dt.date] | None = None):
         self.m = marts
-        self.until = balances_until
-        self.since = balances_from
+        self.balance_range = balance_range
+        self.landing = Landing(marts.wh)
 
-    def converted(self, sums: DataFrame, lo, hi) -> DataFrame:
-        inp = self.m.inputs
-        out = with_rates(sums, inp.snapshots, inp.rates, lo, hi)
-        credit = money(F.coalesce(F.col("credit"), F.lit(0)))
-        debit = money(F.coalesce(F.col("debit"), F.lit(0)))
-        rate = F.col("reduced_cource")
-        return out.select("on_date", "account_rk", credit.alias("credit_amount"),
-                          to_rubles(credit, rate).alias("credit_amount_rub"),
-                          debit.alias("debet_amount"), to_rubles(debit, rate).alias("debet_amount_rub"))
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.landing.land(batch, batch_id)
+        if days:
+            self.m.refill_turnover(days, self.landing.postings(batch_id), f"batch {batch_id}")
+        self.catch_up()
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        updates = updates.checkpoint()
-        days = sorted(r.on_date for r in updates.select("on_date").distinct().collect())
-        if not days:
-            return
-        new = self.converted(updates, days[0], days[-1])
-        kept = (self.m.turnover().where(F.col("on_date").isin(days))
-                .join(updates.select("on_date", "account_rk"), ["on_date", "account_rk"], "left_anti"))
-        slices = kept.unionByName(new).checkpoint()
-        self.m.wh.replace_slices("dm", TURNOVER, slices, [{"on_date": d} for d in days])
-        if self.until is not None:
-            inside = [d for d in days if self.since <= d <= self.until]
-            if inside:
-                self.m.fill_balances(inside[0], self.until)
+    def catch_up(self) -> None:
+        if self.balance_range:
+            self.m.catch_up_balances(*self.balance_range)
 
 
 def run_turnover_stream(marts: Marts, folder: str, checkpoint: str, files_per_batch: int | None = None,
-                        balances_from: dt.date | None = None, balances_until: dt.date | None = None):
+                        balance_range: tuple[dt.date, dt.date] | None = None) -> TurnoverSink:
     """Process every file now in ``folder`` (resuming from ``checkpoint``), then stop."""
-    spark = marts.wh.spark
-    sink = TurnoverSink(marts, balances_until, balances_from)
-    q = (daily_sums(posting_stream(spark, folder, files_per_batch)).writeStream
-         .outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sink).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    sink = TurnoverSink(marts, balance_range)
+    query = (posting_stream(marts.wh.spark, folder, files_per_batch).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(sink)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    sink.catch_up()  # balances exist even if no posting has arrived
+    return sink
