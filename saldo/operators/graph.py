@@ -92,5 +92,5 @@ def page_rank(postings: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.drop("old")
         if delta < tol:
-            break
-    return ranks.select("account_rk", "rank")
+            return ranks.select("account_rk", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
