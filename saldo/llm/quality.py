@@ -27,6 +27,7 @@ from saldo.llm.textbytes import Slice, mix, slices, words
 BUCKETS = 1 << 16  # rows of the embedding table for each kind of feature
 SAMPLE_ROWS = 4000  # labelled documents used for training, at most
 SAMPLE_CHARACTERS = 20_000  # longer documents are not taken as training rows
+_TOGETHER, _TRAIN_BYTES = 256, 1 << 16  # texts and bytes whose features are made at once in training
 
 
 @dataclass
@@ -57,19 +58,23 @@ def features(part: Slice) -> list[tuple[np.ndarray, np.ndarray]]:
             (pieces.astype(np.int64) + 2 * BUCKETS, inside(part.bounds, 3, len(pieces)))]
 
 
+def _shares(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Table rows of each text's features and the share of each; made anew on every pass, so that only texts are kept."""
+    for first in range(0, len(texts), _TOGETHER):
+        for part in slices(pa.array(texts[first: first + _TOGETHER], pa.string()), _TRAIN_BYTES):
+            kinds = features(part)
+            for row in range(part.rows):
+                ids = np.concatenate([rows[lo[row]: hi[row]] for rows, (lo, hi) in kinds])
+                rows, counts = np.unique(ids, return_counts=True)
+                yield rows, (counts / max(len(ids), 1)).astype(np.float32)[:, None]
+
+
 def train(texts: list[str], labels: list[int], size: int = 8, epochs: int = 5, rate: float = 0.2, seed: int = 7) -> QualityModel:
     """Fit the embeddings and the output layer; classes weigh the same whatever their share of the rows."""
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / size, 1 / size, (3 * BUCKETS, size)).astype(np.float32)
     output = np.zeros((size + 1, 2), np.float32)
-    docs = []
-    for part in slices(pa.array(texts, pa.string())):
-        kinds = features(part)
-        for row in range(part.rows):
-            ids = np.concatenate([rows[lo[row]: hi[row]] for rows, (lo, hi) in kinds])
-            rows, counts = np.unique(ids, return_counts=True)
-            docs.append((rows, (counts / max(len(ids), 1)).astype(np.float32)[:, None]))
-    if not docs or len(set(labels)) < 2:
+    if len(set(labels)) < 2:
         # Without two classes to tell apart, every text scores the share of good labels.
         share = min(max(float(np.mean(labels)) if len(labels) else 0.5, 0.001), 0.999)
         return QualityModel(np.zeros(3 * BUCKETS, np.float32), float(np.log(share / (1 - share))))
@@ -77,8 +82,8 @@ def train(texts: list[str], labels: list[int], size: int = 8, epochs: int = 5, r
     weight = len(truth) / (2 * np.bincount(truth, minlength=2))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for i in rng.permutation(len(docs)):
-            rows, share = docs[i]
+        order = rng.permutation(len(texts))
+        for i, (rows, share) in zip(order, _shares([texts[i] for i in order]), strict=True):
             if not len(rows):
                 continue
             hidden = np.append((table[rows] * share).sum(axis=0), np.float32(1))
