@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import flag_listed, staged, without_listed
+from saldo.llm.staging import flag_listed, staged, unused, without_listed
 from saldo.llm.textbytes import INVERSE, PRIME, mix, powers, shingles, slices, words
 from saldo.operators.graph import components
 
@@ -40,7 +40,7 @@ def band_count(threshold: float = THRESHOLD, recall: float = RECALL, rows: int =
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, a hash of the words in order, and the band hashes; a text without words has no bands."""
+    """doc_id, row, text_key, a hash of the words in order, and the band hashes; a text without words has no bands."""
     bands = band_count()
     factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
@@ -59,9 +59,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     made[:, i // BAND_ROWS] = mix(made[:, i // BAND_ROWS] + low + np.uint64(i))
             sizes = np.zeros(part.rows + 1, np.int32)
             sizes[full + 1] = bands
-            yield pa.record_batch([batch.column("doc_id").slice(part.first, part.rows), pa.array(keys.view(np.int64)),
+            yield pa.record_batch([*[batch.column(c).slice(part.first, part.rows) for c in ("doc_id", "row", "text_key")], pa.array(keys.view(np.int64)),
                                    pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(made.reshape(-1).view(np.int64)))],
-                                  names=["doc_id", "key", "bands"])
+                                  names=["doc_id", "row", "text_key", "key", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,20 +125,22 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c.astype(np.int64)) for c in columns], names=["key", "links", "root"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Classes and links of similar texts in ``docs`` (doc_id, text): doc_id, class_id and n_links.
+def _row(doc_id: Column, text: Column) -> Column:
+    """A key for a doc_id with its text: a doc_id may come with several texts, or be missing."""
+    return F.xxhash64(doc_id.cast("long"), text_key(text))
 
-    Two documents are linked if the Jaccard similarity of their shingle sets is
-    at least ``THRESHOLD``; a text of one to four words has one shingle. A class
-    is everything connected by links, named by its smallest doc_id. n_links
-    counts the other rows that a row is linked to, copies included. Texts without
-    words, null among them, are copies of one another. A row without doc_id joins
-    the class of its copies. Other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = staged(docs.mapInArrow(_signatures, "doc_id long, key long, bands array<long>"), "signatures")
-    classes = signed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
-    banded = classes.where("first_id is not null").select("key", F.explode("bands").alias("band"))
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def linked_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, row, text_key, label and n_links of every row of ``docs``; similar texts have the same label."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row(F.col("doc_id"), F.col("text")).alias("row"),
+                       text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    signed = staged(docs.mapInArrow(_signatures, "doc_id long, row long, text_key long, key long, bands array<long>"), "signatures")
+    classes = signed.groupBy("key").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
+    banded = classes.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
     members = staged(banded.join(shared, "band"), "band-members")
 
@@ -152,10 +154,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "key", F.xxhash64("label", low, high).alias("cell"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side")).distinct(), "cells")
 
-    known = classes.select("key", "first_id", "copies").join(cells.select("key").distinct(), "key")
+    known = classes.select("key", "row", "copies").join(cells.select("key").distinct(), "key")
     known = staged(known, "candidates")
-    texts = (flag_listed(docs, "doc_id", known.select("first_id"), "candidate").where("candidate")
-             .join(known.select("key", F.col("first_id").alias("doc_id")), "doc_id"))
+    texts = (flag_listed(docs, "row", known.select("row"), "candidate").where("candidate")
+             .join(known.select("key", "row"), "row"))
     sets = texts.select("text", "key").mapInArrow(_shingle_sets, "key long, grams array<long>")
     packs = max(1, cells.count() // BLOCK)
     found = staged(cells.join(known.select("key", "copies"), "key").join(sets, "key")
@@ -164,17 +166,34 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     groups = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    labelled = (signed.select("doc_id", "key").join(classes.select("key", "copies"), "key").join(links, "key", "left")
-                .join(groups.withColumnRenamed("node", "key"), "key", "left")
-                .select("doc_id", F.coalesce("label", "key").alias("label"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    names = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    return labelled.join(names, "label").select("doc_id", "class_id", "n_links")
+    return (signed.select("doc_id", "row", "text_key", "key").join(classes.select("key", "copies"), "key").join(links, "key", "left")
+            .join(groups.withColumnRenamed("node", "key"), "key", "left")
+            .select("doc_id", "row", "text_key", F.coalesce("label", "key").alias("label"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+
+
+def _named(labelled: DataFrame) -> DataFrame:
+    return labelled.join(labelled.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Classes and links of similar texts in ``docs`` (doc_id, text): doc_id, class_id and n_links.
+
+    Two documents are linked if the Jaccard similarity of their shingle sets is
+    at least ``THRESHOLD``; a text of one to four words has one shingle. A class
+    is everything connected by links, named by its smallest doc_id. n_links
+    counts the other rows that a row is linked to, copies included. Texts without
+    words, null among them, are copies of one another. A row without doc_id joins
+    the class of its copies. Other columns are ignored.
+    """
+    return _named(linked_texts(docs)).select("doc_id", "class_id", "n_links")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id names their class, with all their columns.
 
-    Rows without doc_id stay, as do rows that repeat the doc_id that stays.
+    Rows without doc_id stay, as do rows that repeat the doc_id that stays. If a
+    doc_id comes with several texts, each text stays or goes by its own class.
     """
-    gone = staged(similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
-    return without_listed(docs, "doc_id", gone)
+    gone = staged(_named(linked_texts(docs)).where("doc_id <> class_id").select("row").distinct(), "near-copies")
+    row = unused(docs, "near_copy_row")
+    return without_listed(docs.withColumn(row, _row(docs["doc_id"], docs["text"])), row, gone).drop(row)
