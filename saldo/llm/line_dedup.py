@@ -2,9 +2,9 @@
 
 For every site, the share of its pages that contain a line is the number of such
 pages over the number of the site's pages. Lines whose share exceeds a ratio are
-menus, notices and banners of the site, and go from all of its pages. Pages with
-the same text count once, so a page that was copied often does not turn its own
-prose into boilerplate.
+menus, notices and banners of the site, and go from all of its pages. Similar
+pages count once, so a page that was copied often, with or without small edits,
+does not turn its own prose into boilerplate.
 
 Only hashes of lines are shuffled, and one site never meets in one task: counts
 are formed per (site, line), with partial counts first. A page has few distinct
@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.llm.near_dedup import linked_texts, text_key
 from saldo.llm.staging import staged, unused
 
-RATIO = 0.1
+RATIO = 0.01  # a large site has many templates, each on a few hundredths of its pages
 LEAST_PAGES = 3  # a line on fewer pages is never boilerplate, however small the site
 
 
@@ -28,11 +29,13 @@ def _key(line: Column) -> Column:
 
 def boilerplate(docs: DataFrame, site: str, ratio: float = RATIO) -> DataFrame:
     """One row per site that has boilerplate: site and the hashes of its boilerplate lines."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    pages = docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.xxhash64(text).alias("page"), text.alias("text"))
+    lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"), _key))
+    pages = (docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), text_key(F.col("text")).alias("text_key"), lines.alias("lines"))
+             .groupBy("site", "text_key").agg(F.any_value("lines").alias("lines")))
+    alike = linked_texts(docs).groupBy("text_key").agg(F.min("label").alias("page"))
+    pages = staged(pages.join(alike, "text_key").select("site", "page", "lines"), "page-lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _key))
-    counts = pages.select("site", "page", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("n"))
+    counts = pages.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("n"))
     common = counts.where((F.col("n") >= LEAST_PAGES) & (F.col("line") != _key(F.lit(""))))
     return (common.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
