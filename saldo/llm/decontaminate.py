@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, names and units become typed
 placeholders. Windows of five template words of the corpus are hash-joined with
-those of the benchmark. Items are searched in each way in which a document may
-capitalise them.
+those of the benchmark. Every capitalised word of a document may be a name, also
+one that opens a sentence; items are therefore searched in each way in which a
+document may capitalise them.
 
 A passage that holds enough of an item's windows is a leak if its slots are
 consistent: a value in the item must stand for one value throughout the passage.
@@ -34,7 +35,7 @@ NAME, UNIT, NUMBER = "¤", "§", "0"
 
 def _marked(text: Column) -> Column:
     """Lower-cased words, one blank apart; a name or a unit keeps its value behind a mark."""
-    names = F.regexp_replace(text, r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
+    names = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     units = F.regexp_replace(names, rf"(?<=\p{{N}} )(?=(?:{UNITS})\b)", UNIT)
     return F.trim(F.regexp_replace(F.lower(units), rf"(?:[^\p{{L}}\p{{M}}\p{{N}}.,{NAME}{UNIT}]|[.,](?!\p{{N}})|(?<!\p{{N}})[.,])+", " "))
 
