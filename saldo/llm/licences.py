@@ -1,12 +1,13 @@
 """Licence notices in texts: exact phrases, and a set-similarity join with notice templates.
 
-The join compares the word set of every text block (a line) with those of the
-templates and finds every pair in which the block holds at least ``CONTAINMENT``
-of the template's words. Template words are ordered by how many documents hold
-them, rarest first. A block that misses all words of a template's short rare
-prefix cannot reach the threshold, so only blocks that hold a prefix word are
-joined. Block length and the place of the prefix word rule out further pairs
-before the sets are compared in full.
+The join compares the words of every passage with those of the templates and
+finds every pair in which the passage holds at least ``CONTAINMENT`` of the
+template's words. Passages run across line breaks, start at any template word and
+are ``REACH`` times as long as the template. Template words are ordered by how
+many documents hold them, rarest first. A text that misses all words of a
+template's short rare prefix cannot reach the threshold, so only texts that hold
+a prefix word are joined, and passages are formed only in texts that hold enough
+of the template's words at all.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTAINMENT = 0.8
+REACH = 2.5  # a notice may have other words among those of its template
 
 # Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {
@@ -65,7 +67,7 @@ def _joined(labels: Column) -> Column:
 
 
 def _template_index(docs: DataFrame, templates: list[tuple[str, str]]) -> list[tuple]:
-    """One row per prefix word: word, its place, words needed, the template's words and label."""
+    """One row per prefix word: word, words needed, length of a passage, the template's words and label."""
     vocabulary = sorted({w for text, _ in templates for w in text.split()})
     words = word_list(normal(F.coalesce(F.col("text"), F.lit(""))))
     held = docs.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, vocabulary)))).alias("word"))
@@ -74,31 +76,33 @@ def _template_index(docs: DataFrame, templates: list[tuple[str, str]]) -> list[t
     for text, label in templates:
         ordered = sorted(set(text.split()), key=lambda w: (common.get(w, 0), w))
         needed = math.ceil(CONTAINMENT * len(ordered) - 1e-9)
-        rows += [(w, at, needed, ordered, label) for at, w in enumerate(ordered[: len(ordered) - needed + 1])]
+        rows += [(w, needed, math.ceil(REACH * len(text.split())), ordered, label) for w in ordered[: len(ordered) - needed + 1]]
     return rows
 
 
 def notice_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """Every (block, template) pair at or above the containment threshold.
+    """Every (passage, template) pair at or above the containment threshold.
 
-    Returns doc_id, text_key and block_key (hashes of the text and of the block), label and containment.
+    Returns doc_id, text_key (hash of the text), label, containment and places: where the template's words stand.
     """
     index = _template_index(docs, templates)
-    prefix = F.array(*map(F.lit, sorted({r[0] for r in index})))
-    shortest = min(r[2] for r in index)
-    table = docs.sparkSession.createDataFrame(index, "word string, place int, needed int, template array<string>, label string")
+    array = lambda words: F.array(*map(F.lit, sorted(words)))
+    prefix, vocabulary = array({r[0] for r in index}), array({w for r in index for w in r[3]})
+    table = docs.sparkSession.createDataFrame(index, "word string, needed int, length int, template array<string>, label string")
     text = F.coalesce(F.col("text"), F.lit(""))
-    blocks = (docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(F.split(text, "\n")).alias("block"))
-              .select("doc_id", "text_key", F.xxhash64("block").alias("block_key"), F.array_distinct(word_list(normal(F.col("block")))).alias("block"))
-              .where(F.size("block") >= shortest)
-              .select("doc_id", "text_key", "block_key", "block", F.array_intersect(prefix, "block").alias("hits")).where(F.size("hits") > 0))
-    return (blocks.select("*", F.explode("hits").alias("word"))
-            .join(F.broadcast(table), "word")  # as long as the list of templates, whatever the texts
-            .where((F.size("block") >= F.col("needed")) & (F.size("template") - F.col("place") >= F.col("needed")))
-            .withColumn("shared", F.array_intersect("template", "block"))
-            # Of several prefix words of one pair, only the first one counts.
-            .where((F.size("shared") >= F.col("needed")) & (F.get("shared", F.lit(0)) == F.col("word")))
-            .select("doc_id", "text_key", "block_key", "label", (F.size("shared") / F.size("template")).alias("containment")))
+    texts = (docs.select("doc_id", F.xxhash64(text).alias("text_key"), word_list(normal(text)).alias("words"))
+             .withColumn("held", F.array_intersect(vocabulary, "words"))
+             .withColumn("hits", F.array_intersect(prefix, "held")).where(F.size("hits") > 0))
+    shared = F.array_intersect("template", "held")
+    pairs = (texts.select("*", F.explode("hits").alias("word"))
+             .join(F.broadcast(table), "word")  # as long as the list of templates, whatever the texts
+             # Of several prefix words of one pair, only the first one counts.
+             .where((F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("word"))))
+    starts = F.filter(F.transform("words", lambda w, at: F.when(F.array_contains("template", w), at)), lambda at: at.isNotNull())
+    passages = pairs.select("*", F.explode(starts).alias("start")).withColumn("passage", F.slice("words", F.col("start") + 1, F.col("length")))
+    places = F.filter(F.transform("template", lambda w: F.array_position("passage", w)), lambda at: at > 0)
+    return (passages.withColumn("places", F.transform(places, lambda at: at + F.col("start"))).where(F.size("places") >= F.col("needed"))
+            .select("doc_id", "text_key", "label", (F.size("places") / F.size("template")).alias("containment"), "places"))
 
 
 def licence_labels(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -122,11 +126,13 @@ def licence_labels(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         "doc_id", "text_key", "n_words", F.size(every).cast("long").alias("n_base"),
         F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
         F.array_compact(F.array(*[F.when(F.size(a) > 0, F.lit(x)) for a, x in zip(ats, PHRASES.values(), strict=True)])).alias("named"))
-    # Notices of related licences share most words; a block has the labels that fit it best.
-    best = (notice_matches(docs, templates).groupBy("doc_id", "text_key", "block_key", "containment").agg(F.collect_set("label").alias("labels"))
-            .groupBy("doc_id", "text_key", "block_key").agg(F.max(F.struct("containment", "labels")).alias("best")))
-    notices = (best.groupBy(F.col("doc_id").alias("notice_id"), F.col("text_key").alias("notice_key"))
-               .agg(F.flatten(F.collect_set("best.labels")).alias("noticed"), F.max("best.containment").alias("containment")))
+    # Notices of related licences share most words; a passage has the labels that fit it best.
+    matches = (notice_matches(docs, templates).groupBy(F.col("doc_id").alias("notice_id"), F.col("text_key").alias("notice_key"))
+               .agg(F.collect_set(F.struct("label", "containment", "places")).alias("matches")))
+    better = lambda a, b: (b["containment"] > a["containment"]) & F.arrays_overlap(a["places"], b["places"])
+    own = F.filter("matches", lambda a: ~F.exists("matches", lambda b: better(a, b)))
+    notices = matches.select("notice_id", "notice_key", F.transform(own, lambda m: m["label"]).alias("noticed"),
+                             F.array_max(F.transform("matches", lambda m: m["containment"])).alias("containment"))
     same = F.col("doc_id").eqNullSafe(F.col("notice_id")) & (F.col("text_key") == F.col("notice_key"))
     labels = F.concat("named", F.coalesce("noticed", F.array().cast("array<string>")))
     return found.join(notices, same, "left").select(
