@@ -126,10 +126,10 @@ def licence_labels(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         "doc_id", "text_key", "n_words", F.size(every).cast("long").alias("n_base"),
         F.array_min(every).cast("long").alias("first_word"), F.array_max(every).cast("long").alias("last_word"),
         F.array_compact(F.array(*[F.when(F.size(a) > 0, F.lit(x)) for a, x in zip(ats, PHRASES.values(), strict=True)])).alias("named"))
-    # Notices of related licences share most words; a passage has the labels that fit it best.
+    # Notices of related licences share most words; one that mostly consists of the words of a better match is no notice of its own.
     matches = (notice_matches(docs, templates).groupBy(F.col("doc_id").alias("notice_id"), F.col("text_key").alias("notice_key"))
                .agg(F.collect_set(F.struct("label", "containment", "places")).alias("matches")))
-    better = lambda a, b: (b["containment"] > a["containment"]) & F.arrays_overlap(a["places"], b["places"])
+    better = lambda a, b: (b["containment"] > a["containment"]) & (2 * F.size(F.array_intersect(a["places"], b["places"])) > F.size(a["places"]))
     own = F.filter("matches", lambda a: ~F.exists("matches", lambda b: better(a, b)))
     notices = matches.select("notice_id", "notice_key", F.transform(own, lambda m: m["label"]).alias("noticed"),
                              F.array_max(F.transform("matches", lambda m: m["containment"])).alias("containment"))
