@@ -11,9 +11,13 @@ from saldo.llm import exact_dedup as copies
 from saldo.llm import decontaminate, language, licences, line_dedup, mixing, near_dedup, quality
 from saldo.llm import pseudo_likelihood as masked
 from saldo.llm import token_counts as tokens
+from saldo.llm import url_filter
 
 ACCEPT_QUALITY = 0.7
 
+# (verdict, host, start of the path); the longest that fits a page decides.
+SITE_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -80,3 +84,9 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document reads as text of this corpus."""
     docs = table(spark, folder, "documents")
     return masked.scores(docs, masked.train(docs))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to fetch or drop, judged by their url alone: site rules first, then hosts that name spam or adult content."""
+    rules = url_filter.site_rules(SITE_RULES) + url_filter.unwanted_hosts()
+    return url_filter.judged(table(spark, folder, "pages"), rules)
