@@ -11,7 +11,7 @@ from saldo.llm import exact_dedup as copies
 from saldo.llm import decontaminate, language, licences, line_dedup, mixing, near_dedup, quality
 from saldo.llm import pseudo_likelihood as masked
 from saldo.llm import token_counts as tokens
-from saldo.llm import url_filter
+from saldo.llm import url_filter, whitening
 
 ACCEPT_QUALITY = 0.7
 
@@ -90,3 +90,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to fetch or drop, judged by their url alone: site rules first, then hosts that name spam or adult content."""
     rules = url_filter.site_rules(SITE_RULES) + url_filter.unwanted_hosts()
     return url_filter.judged(table(spark, folder, "pages"), rules)
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as uncorrelated components of unit variance, so that distances weigh all directions alike."""
+    return whitening.whitened_components(table(spark, folder, "embeddings"))
