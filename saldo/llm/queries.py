@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm import exact_dedup as copies
-from saldo.llm import decontaminate, language, licences, line_dedup, mixing, near_dedup, quality
+from saldo.llm import collocations, decontaminate, language, licences, line_dedup, mixing, near_dedup, quality
 from saldo.llm import pseudo_likelihood as masked
 from saldo.llm import token_counts as tokens
 from saldo.llm import url_filter, whitening
@@ -95,3 +95,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings as uncorrelated components of unit variance, so that distances weigh all directions alike."""
     return whitening.whitened_components(table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word groups that belong together in each language, for tokenizers, glossaries and search."""
+    return collocations.collocations(table(spark, folder, "documents"))

@@ -96,8 +96,9 @@ class Words:
     ends: np.ndarray
 
 
-def words(part: Slice) -> Words:
-    b = WORD_BYTES[part.data]
+def words(part: Slice, word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """Words of a slice; ``word_bytes`` maps every byte to what it adds to a word, or to 0 if it separates words."""
+    b = word_bytes[part.data]
     n = len(b)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = b != 0
