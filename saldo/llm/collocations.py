@@ -47,7 +47,8 @@ PHRASE_BYTES[65:91] += 32
 PHRASE_BYTES[ENDS_PIECE] = 0
 PHRASE_BYTES[[9, 32]] = 0
 
-_SHARD = "shard int, lang string, n_words long, word array<long>, spelling array<string>, times array<long>, place array<int>"
+# The columns from word on are arrays as plain bytes, which Spark moves as a whole; spelling has the words in the order of word.
+_SHARD = "shard int, lang string, n_words long, word binary, spelling string, times binary, place binary"
 _SPELLED = "key long, lang string, size int, phrase string, first_part array<long>, rest array<long>, inner_phrase array<long>"
 
 
@@ -67,25 +68,30 @@ def _split(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
                 marks = np.cumsum(ENDS_PIECE[part.data])
                 apart = marks[found.ends[:-1] - 1] != marks[found.starts[1:]]
                 apart[found.bounds[1:-1][(found.bounds[1:-1] > 0) & (found.bounds[1:-1] < len(number))] - 1] = True
-                place = np.zeros(len(number) + apart.sum() + 1, np.int32)
+                place = np.zeros(len(number) + apart.sum() + 1, _place_type(len(word)))
                 place[np.arange(len(number)) + np.concatenate([[0], np.cumsum(apart)])] = number + 1
                 turn += 1
-                yield pa.record_batch([pa.array([turn % shards], pa.int32()), pa.array([langs[first]]), pa.array([len(number)]),
-                                       _one_list(pa.array(word.view(np.int64))), _one_list(_spellings(part.data, found.starts[seen], found.ends[seen])),
-                                       _one_list(pa.array(times)), _one_list(pa.array(place))],
+                columns = [word, times, place]
+                word, times, place = (pa.array([c.tobytes()], pa.binary()) for c in columns)
+                yield pa.record_batch([pa.array([turn % shards], pa.int32()), pa.array([langs[first]]), pa.array([len(number)]), word,
+                                       _spellings(part.data, found.starts[seen], found.ends[seen]), times, place],
                                       names=["shard", "lang", "n_words", "word", "spelling", "times", "place"])
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _place_type(different: int) -> type:
+    """Most slices have few enough different words for short numbers."""
+    return np.uint16 if different < 1 << 16 else np.uint32
 
 
 def _spellings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The words at the given places, with A-Z in lower case."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    spelled = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    """One string with the words at the given places, with A-Z in lower case and a blank after each."""
+    lengths = ends - starts + 1
+    lasts = np.cumsum(lengths)
+    at = np.arange(lasts[-1]) + np.repeat(starts - lasts + lengths, lengths)
+    spelled = data[np.minimum(at, len(data) - 1)]
     spelled = spelled + 32 * ((spelled >= 65) & (spelled <= 90)).astype(np.uint8)
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled))
+    spelled[lasts - 1] = 32
+    return pa.array([spelled.tobytes()], pa.binary()).cast(pa.string())
 
 
 class _Places:
@@ -106,15 +112,11 @@ class _Places:
         self.keys.append(mix(self._sums[-1] + self.lang))
 
 
-def _slice_places(row: dict) -> _Places:
-    return _Places(row["lang"], row["word"].view(np.uint64), row["place"])
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for i in range(len(batch)):
-        cells = {name: batch.column(name)[i] for name in batch.schema.names}
-        yield {name: c.as_py() if not pa.types.is_list(c.type) else c.values if pa.types.is_string(c.type.value_type) else c.values.to_numpy()
-               for name, c in cells.items()}
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[dict, _Places]]:
+    for row in batch.to_pylist():
+        row["word"] = np.frombuffer(row["word"], np.uint64)
+        row["place"] = np.frombuffer(row["place"], _place_type(len(row["word"])))
+        yield row, _Places(row["lang"], row["word"], row["place"])
 
 
 def _counter(step: int, shards: int, longest: int, starts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,10 +140,9 @@ def _counter(step: int, shards: int, longest: int, starts) -> Callable[[Iterator
                     yield _counts(keys, size, n)
 
         for batch in batches:
-            for row in _rows(batch):
-                at = _slice_places(row)
+            for row, at in _rows(batch):
                 if step < shards:
-                    yield _counts(mix(row["word"].view(np.uint64) * np.uint64(PRIME) + at.lang), 1, row["times"])
+                    yield _counts(mix(row["word"] * np.uint64(PRIME) + at.lang), 1, np.frombuffer(row["times"], np.int64))
                 for size in range(2, longest + 1) if table.any() else ():
                     part = table[at.keys[-1] >> shift] & begun
                     at.longer()
@@ -172,11 +173,11 @@ def _add_up(counts: list[DataFrame], size: int, shards: int, least: int) -> Data
     """Phrases of ``size`` words with at least ``least`` occurrences in all shards; a shard that was counted twice counts once."""
     parts = [c.where(F.col("size") == size).select("key", "n", F.lit(step % shards).alias("shard")) for step, c in enumerate(counts)]
     n = sum(F.coalesce(F.max(F.when(F.col("shard") == k, F.col("n"))), F.lit(0)) for k in range(shards))
-    return reduce(DataFrame.unionByName, parts).groupBy("key").agg(n.alias("n")).where(F.col("n") >= least)
+    return reduce(DataFrame.unionByName, parts).groupBy("key").agg(n.alias("n")).where(F.col("n") >= least).withColumn("size", F.lit(size))
 
 
 def frequent_phrases(corpus: DataFrame, least: int = LEAST, longest: int = LONGEST, shards: int = SHARDS) -> DataFrame:
-    """Key and count of every phrase of one to ``longest`` words with at least ``least`` occurrences in the split ``corpus``."""
+    """Key, count and size of every phrase of one to ``longest`` words with at least ``least`` occurrences in the split ``corpus``."""
     if shards * longest > 16:
         raise ValueError("shards times longest may be 16 at most")
     context = corpus.sparkSession.sparkContext
@@ -187,8 +188,7 @@ def frequent_phrases(corpus: DataFrame, least: int = LEAST, longest: int = LONGE
         found = places.mapInArrow(_counter(step, shards, longest, shared), "key long, size int, n long")
         counts.append(staged(found.groupBy("key", "size").agg(F.sum("n").alias("n")), "phrase-counts"))
         if not step:
-            different = counts[0].count()
-            starts = np.zeros(1 << min(MOST_SLOTS.bit_length() - 1, max(16, (8 * different).bit_length())), np.uint16)
+            starts = np.zeros(_slot_count(counts[0].count()), np.uint16)
         ready = counts[-1].where((F.col("n") >= least) & (F.col("size") < longest)).select("key")
         if (step + 1) % shards == 0:  # by now every phrase of this length has seen all shards
             size = (step + 1) // shards
@@ -210,8 +210,8 @@ def _speller(longest: int, wanted) -> Callable[[Iterator[pa.RecordBatch]], Itera
         shift = np.uint64(64 - (len(table).bit_length() - 1))
         done = np.zeros(0, np.uint64)
         for batch in batches:
-            for row in _rows(batch):
-                at = _slice_places(row)
+            for row, at in _rows(batch):
+                spelling = pa.array(row["spelling"].split(" ")[:-1], pa.string())
                 for size in range(2, longest + 1):
                     at.longer()
                     first = np.flatnonzero(at.inside[-1] & (table[at.keys[-1] >> shift] != 0))
@@ -221,7 +221,7 @@ def _speller(longest: int, wanted) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     done = np.concatenate([done, keys])
                     if not len(keys):
                         continue
-                    spelled = [row["spelling"].take(pa.array(row["place"][first + k] - 1)) for k in range(size)]
+                    spelled = [spelling.take(pa.array(row["place"][first + k] - 1)) for k in range(size)]
                     inner = [at.keys[n - 1][first + k] for n in range(2, size) for k in range(size - n + 1)]
                     yield pa.record_batch([
                         pa.array(keys.view(np.int64)), pa.array([row["lang"]] * len(keys), pa.string()), pa.array(np.full(len(keys), size, np.int32)),
@@ -237,6 +237,25 @@ def _lists(columns: list[np.ndarray], n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(columns)), pa.array(values))
 
 
+def _spelled(corpus: DataFrame, counts: DataFrame, longest: int, shards: int = SHARDS) -> DataFrame:
+    """Wording, parts and count (a) of all phrases of ``counts`` with two words or more.
+
+    Most frequent phrases are found in the first shard; the others are asked only for the rest.
+    """
+    found, missing = [], counts.where("size > 1").select("key", F.col("n").alias("a"))
+    slots = _slot_count(missing.count())
+    for shard in range(shards):
+        wanted = corpus.sparkSession.sparkContext.broadcast(_slots(missing, slots))
+        spelled = corpus.where(F.col("shard") == shard).select("lang", "word", "spelling", "place").mapInArrow(_speller(longest, wanted), _SPELLED)
+        found.append(staged(spelled.dropDuplicates(["key"]).join(missing, "key"), "phrases"))
+        missing = staged(missing.join(found[-1].select("key"), "key", "left_anti"), "not-spelled")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _slot_count(keys: int) -> int:
+    return 1 << min(MOST_SLOTS.bit_length() - 1, max(16, (8 * keys).bit_length()))
+
+
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, best: int = BEST) -> DataFrame:
     """The phrases of each language in ``docs`` (lang, text) whose words attract each other most.
 
@@ -255,10 +274,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, be
     corpus = staged(texts.mapInArrow(lambda batches: _split(batches, SHARDS), _SHARD), "split-texts", "shard")
     counts = staged(frequent_phrases(corpus, least, longest), "frequent")
 
-    slots = 1 << min(MOST_SLOTS.bit_length() - 1, max(16, (8 * counts.count()).bit_length()))
-    wanted = docs.sparkSession.sparkContext.broadcast(_slots(counts, slots))
-    spelled = corpus.select("lang", "word", "spelling", "place").mapInArrow(_speller(longest, wanted), _SPELLED).dropDuplicates(["key"])
-    phrases = staged(spelled.join(counts.withColumnRenamed("n", "a"), "key"), "phrases")
+    phrases = _spelled(corpus, counts, longest)
 
     cuts = phrases.select("key", "a", F.posexplode(F.arrays_zip("first_part", "rest")).alias("cut", "part")).select("key", "a", "cut", "part.*")
     of = lambda part, n: counts.select(F.col("key").alias(part), F.col("n").alias(n))
