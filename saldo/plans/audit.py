@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import functions as F
@@ -28,19 +29,21 @@ class Audit:
         self.wh = wh
         wh.create_log()
         self._next = None
+        self._turn = threading.RLock()  # loads that run side by side share the log
 
-    def _next_id(self) -> int:
-        # One writer per warehouse: read the highest id once, then count on.
+    def next_id(self) -> int:
+        """The id that the next event gets. One program writes to a warehouse at a time, so it is read once, then counted on."""
         if self._next is None:
             top = self.wh.read("logs", LOG).agg(F.max("log_id")).first()[0]
             self._next = 0 if top is None else top + 1
         return self._next
 
     def _write(self, event: str, work: tuple[tuple[str, str], ...]) -> None:
-        base, now = self._next_id(), dt.datetime.now()
-        rows = [(base + i, job, event, subject, f"{event} {job} {subject}".strip(), now) for i, (job, subject) in enumerate(work)]
-        self.wh.append("logs", LOG, self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA))
-        self._next = base + len(rows)
+        with self._turn:
+            base, now = self.next_id(), dt.datetime.now()
+            rows = [(base + i, job, event, subject, f"{event} {job} {subject}".strip(), now) for i, (job, subject) in enumerate(work)]
+            self.wh.append("logs", LOG, self.wh.spark.createDataFrame(rows, AUDIT_SCHEMA))
+            self._next = base + len(rows)
 
     @contextlib.contextmanager
     def around(self, *work: tuple[str, str], unfinished: Sequence[tuple[str, str]] = ()) -> Iterator[None]:

@@ -70,11 +70,16 @@ class Marts:
 
     # -- jobs --------------------------------------------------------------
     def seed(self, seed_date=SEED_DATE, audited: bool = True) -> None:
-        """Empty the balance mart and write the opening snapshot of ``seed_date``."""
+        """Make the opening snapshot of ``seed_date`` the only content of the balance mart.
+
+        The mart notes the seed before and after it is written. Balances that are
+        older than the latest seed count as unfinished.
+        """
         rows = opening_balance(self.inputs.snapshots, self.inputs.rates, seed_date)
         with self.audit.around(("seed", as_date(seed_date).isoformat())) if audited else contextlib.nullcontext():
-            self.wh.truncate("dm", BALANCE)
-            self.wh.append("dm", BALANCE, rows)
+            self.wh.note("dm", BALANCE, seed_date=as_date(seed_date), seed_before=self.audit.next_id(), seed_written=False)
+            self.wh.replace_slices("dm", BALANCE, rows, self.wh.slices("dm", BALANCE))
+            self.wh.note("dm", BALANCE, seed_written=True)
 
     def fill_turnover(self, start, end, postings: DataFrame | None = None) -> None:
         """Replace the turnover slices of every day of [start, end], empty days included."""
@@ -123,12 +128,16 @@ class Marts:
     def catch_up_balances(self, start, end) -> None:
         """Refill balances from the first day of [start, end] that is behind, to ``end``.
 
-        A day is behind if its balances were not finished, or if its turnover was
-        written after them.
+        A day is behind if its balances were not finished, or if its turnover or the
+        seed was written after them. A seed that was not finished is written again.
         """
+        seed = self.wh.notes("dm", BALANCE)
+        if seed.get("seed_written") == "False":
+            self.seed(seed["seed_date"], audited=False)
+        seeded = int(self.wh.notes("dm", BALANCE).get("seed_before", 0)) if seed else 0
         turnover, balances = self.audit.days("turnover_day"), self.audit.days("balance_day")
         for day in days_between(start, end):
-            if _unfinished(balances, day) or turnover.get(day, (-1, -1))[1] > balances[day][0]:
+            if _unfinished(balances, day) or max(turnover.get(day, (-1, -1))[1], seeded - 1) > balances[day][0]:
                 self.fill_balances(day, end)
                 return
 

@@ -7,9 +7,10 @@ the new rows are computed first and then take the place of the old ones, and
 requested slices without new rows are dropped. A failure leaves the old slices,
 and rerunning a slice never duplicates it.
 
-Tables that must be rewritten from themselves (keyed upserts) are written to a
-staging table first and then copied over, because a table cannot be
-overwritten while it is being read.
+Tables that are rewritten from themselves (keyed upserts) get their new version in
+a folder of its own. One change of the catalog then points the table there, so it
+always holds either the old rows or the new ones. Old versions stay on disk for
+readers that still use them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ F101 = "dm_f101_round_f"
 F101_COPY = "dm_f101_round_f_v2"
 F101_RESTATED = "dm_f101_round_f_restated"
 LOG = "logs"
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"  # how the catalog names the slice of rows with null
+NOTE = "saldo."  # table properties with this prefix belong to the jobs
 
 
 def _sql_type(t: T.DataType) -> str:
@@ -39,6 +42,8 @@ def _sql_type(t: T.DataType) -> str:
 
 
 def _literal(v) -> str:
+    if v is None:
+        return "null"
     if isinstance(v, dt.date):
         return f"DATE'{v.isoformat()}'"
     if isinstance(v, str):
@@ -117,8 +122,20 @@ class Warehouse:
     def drop_table(self, layer: str, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, name)}")
 
-    def truncate(self, layer: str, name: str) -> None:
-        self.spark.sql(f"TRUNCATE TABLE {self.table(layer, name)}")
+    def slices(self, layer: str, name: str) -> list[dict]:
+        """The slices that a table has now, with their values as text, or None for null."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self.table(layer, name)}").collect()
+        cells = [[part.split("=", 1) for part in row[0].split("/")] for row in found]
+        return [{k: None if v == NULL_SLICE else v for k, v in row} for row in cells]
+
+    # -- notes that outlast a run, kept with the table -------------------------
+    def note(self, layer: str, name: str, **values) -> None:
+        pairs = ", ".join(f"{_literal(f'{NOTE}{k}')} = {_literal(str(v))}" for k, v in values.items())
+        self.spark.sql(f"ALTER TABLE {self.table(layer, name)} SET TBLPROPERTIES ({pairs})")
+
+    def notes(self, layer: str, name: str) -> dict[str, str]:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.table(layer, name)}").collect()
+        return {r["key"].removeprefix(NOTE): r["value"] for r in rows if r["key"].startswith(NOTE)}
 
     # -- writes ----------------------------------------------------------
     def _in_table_order(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -141,11 +158,6 @@ class Warehouse:
             out = out.hint("rebalance", *parts)
         out.write.insertInto(self.table(layer, name))
 
-    def overwrite(self, layer: str, name: str, df: DataFrame) -> None:
-        """Replace the whole table (the input must not read this table)."""
-        self._in_table_order(df, layer, name).write.insertInto(
-            self.table(layer, name), overwrite=True)
-
     def drop_slices(self, layer: str, name: str, slices: list[dict]) -> None:
         """Drop partitions; missing ones are ignored. Spark deletes their files."""
         step = 200
@@ -162,21 +174,19 @@ class Warehouse:
         failure leaves the table as it was. ``df`` may read other slices of it.
         """
         parts, filled = self._partitions(layer, name), Observation()
-        slice_text = F.concat_ws("|", *(F.col(p).cast("string") for p in parts))
+        slice_text = F.concat_ws("|", *(F.coalesce(F.col(p).cast("string"), F.lit("None")) for p in parts))
         rows = (self._in_table_order(df, layer, name).hint("rebalance", *parts)
                 .observe(filled, F.concat_ws("\n", F.collect_set(slice_text)).alias("slices")))
-        with session_conf(self.spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        # A micro-batch of a stream belongs to a session of its own, whose settings rule its writes.
+        with session_conf(df.sparkSession, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.write.insertInto(self.table(layer, name), overwrite=True)
         found = sorted(tuple(line.split("|")) for line in filled.get["slices"].split("\n") if line)
         self.drop_slices(layer, name, [s for s in slices if tuple(str(s[p]) for p in parts) not in found])
         return found
 
-    def rewrite_from_self(self, layer: str, name: str, df: DataFrame) -> None:
-        """Overwrite a table with a result computed from it, through a staging table."""
-        staging = f"{name}__staging"
-        self.drop_table(layer, staging)
-        self.spark.sql(f"CREATE TABLE {self.table(layer, staging)} "
-                       f"LIKE {self.table(layer, name)} USING parquet")
-        self.append(layer, staging, df)
-        self.overwrite(layer, name, self.read(layer, staging))
-        self.drop_table(layer, staging)
+    def replace_table(self, layer: str, name: str, df: DataFrame) -> None:
+        """Replace a table without slices by ``df``, which may read the table itself."""
+        version = self.path(layer, f"{name}-{uuid.uuid4().hex}")
+        self._in_table_order(df, layer, name).write.parquet(version)
+        self.spark.sql(f"ALTER TABLE {self.table(layer, name)} SET LOCATION {_literal(version)}")
+        self.spark.catalog.refreshTable(self.table(layer, name))
