@@ -16,6 +16,7 @@ co-partitioned chain; the chart of accounts is a bounded broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,38 +24,47 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import report_period
 from saldo.functions.ledger import is_rouble, ledger_prefix, prefix_number
 from saldo.functions.money import MONEY
-from saldo.operators.temporal import overlaps_period
+from saldo.operators.temporal import HI, LO, overlaps_period
 from saldo.schemas import F101_BUCKETS, F101_MEASURES, f101_amount_columns
 
-LO = "data_actual_date"
-
 
 def latest_overlapping_version(versions: DataFrame) -> DataFrame:
-    """Per account, the version with the greatest start date."""
-    payload = [c for c in versions.columns if c != "account_rk"]
-    return (versions.groupBy("account_rk")
+    """Per account and period, the version with the greatest start date."""
+    key = ["account_rk", "from_date", "to_date"]
+    payload = [c for c in versions.columns if c not in key]
+    return (versions.groupBy(*key)
             .agg(F.max_by(F.struct(*payload), F.col(LO)).alias("_v"))
-            .select("account_rk", *[F.col(f"_v.{c}").alias(c) for c in payload]))
+            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in payload]))
 
 
 def form101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
             report_date, dedupe_versions: bool = False, with_r_columns: bool = True) -> DataFrame:
-    frm, to = report_period(report_date)
-    before = frm - dt.timedelta(days=1)
-    acc = accounts.where(overlaps_period(frm, to)).select(
-        "account_rk", LO, "account_number", "char_type", "currency_code")
+    return form101_series(accounts, ledger, balances, turnover, [report_date], dedupe_versions, with_r_columns)
+
+
+def form101_series(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
+                   report_dates: Sequence, dedupe_versions: bool = False, with_r_columns: bool = True) -> DataFrame:
+    """The reports of several dates, from one pass over balances and turnover."""
+    periods = [report_period(r) for r in report_dates]
+    listed = F.array(*(F.struct(F.lit(frm).alias("from_date"), F.lit(to).alias("to_date")) for frm, to in periods))
+    each = lambda test: F.inline(F.filter(listed, test))
+    acc = accounts.where(overlaps_period(min(p[0] for p in periods), max(p[1] for p in periods))).select(
+        "account_rk", LO, "account_number", "char_type", "currency_code",
+        each(lambda p: (F.col(LO) <= p["to_date"]) & (F.col(HI).isNull() | (F.col(HI) >= p["from_date"]))))
     if dedupe_versions:
         acc = latest_overlapping_version(acc)
-    bal_in = (balances.where(F.col("on_date") == F.lit(before))
-              .select("account_rk", F.col("balance_out_rub").alias("bal_in")))
-    bal_out = (balances.where(F.col("on_date") == F.lit(to))
-               .select("account_rk", F.col("balance_out_rub").alias("bal_out")))
-    turn = (turnover.where(F.col("on_date").between(F.lit(frm), F.lit(to)))
-            .groupBy("account_rk")
+    bal_in = (balances.where(F.col("on_date").isin([frm - dt.timedelta(days=1) for frm, _ in periods]))
+              .select("account_rk", F.date_add("on_date", 1).alias("from_date"), F.col("balance_out_rub").alias("bal_in")))
+    bal_out = (balances.where(F.col("on_date").isin([to for _, to in periods]))
+               .select("account_rk", F.col("on_date").alias("to_date"), F.col("balance_out_rub").alias("bal_out")))
+    turn = (turnover.where(F.col("on_date").between(F.lit(min(p[0] for p in periods)), F.lit(max(p[1] for p in periods))))
+            .select("account_rk", "debet_amount_rub", "credit_amount_rub",
+                    each(lambda p: (F.col("on_date") >= p["from_date"]) & (F.col("on_date") <= p["to_date"])))
+            .groupBy("account_rk", "from_date", "to_date")
             .agg(F.sum("debet_amount_rub").alias("deb"), F.sum("credit_amount_rub").alias("cre")))
-    per_version = (acc.join(bal_in, "account_rk", "left")
-                   .join(turn, "account_rk", "left")
-                   .join(bal_out, "account_rk", "left")
+    per_version = (acc.join(bal_in, ["account_rk", "from_date"], "left")
+                   .join(turn, ["account_rk", "from_date", "to_date"], "left")
+                   .join(bal_out, ["account_rk", "to_date"], "left")
                    .withColumn("prefix", ledger_prefix(F.col("account_number"))))
     chart = ledger.select(F.col("ledger_account").alias("ledger_no"), "chapter")
     rows = (per_version.withColumn("prefix_no", prefix_number(F.col("prefix")))
@@ -70,11 +80,10 @@ def form101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnove
                     "val": F.when(~rub, v).otherwise(F.lit(0)),
                     "total": v}[b]
             aggs.append(F.sum(part).cast(MONEY).alias(f"{m}_{b}"))
-    out = (rows.groupBy("chapter", F.col("prefix").alias("ledger_account"),
+    out = (rows.groupBy("from_date", "to_date", "chapter", F.col("prefix").alias("ledger_account"),
                         F.col("char_type").alias("characteristic"))
            .agg(*aggs))
-    cols = [F.lit(frm).alias("from_date"), F.lit(to).alias("to_date"),
-            "chapter", "ledger_account", "characteristic"]
+    cols = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"]
     for c in f101_amount_columns(with_r=with_r_columns):
         cols.append(F.lit(None).cast(MONEY).alias(c) if c.startswith("r_") else F.col(c))
     return out.select(*cols)

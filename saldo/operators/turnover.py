@@ -61,13 +61,21 @@ def with_rates(daily: DataFrame, snapshots: DataFrame, rates: DataFrame, start,
                    "two exchange-rate rows match one day")
 
 
+def daily_sides(postings: DataFrame, start, end) -> DataFrame:
+    """Sums of both posting sides per day and account within [start, end]; sums of parts can be added up."""
+    legs = posting_legs(postings.where(F.col("oper_date").between(lit_date(start), lit_date(end))))
+    return (legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+            .agg(F.sum("credit").alias("credit"), F.sum("debit").alias("debit")))
+
+
 def account_turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame,
                      start, end) -> DataFrame:
     """Turnover mart rows for every day of [start, end] (no rows when start > end)."""
-    s, e = lit_date(start), lit_date(end)
-    legs = posting_legs(postings.where(F.col("oper_date").between(s, e)))
-    daily = (legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk")
-             .agg(F.sum("credit").alias("credit"), F.sum("debit").alias("debit")))
+    return in_roubles(daily_sides(postings, start, end), snapshots, rates, start, end)
+
+
+def in_roubles(daily: DataFrame, snapshots: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """Turnover mart rows from daily sums of both sides."""
     out = with_rates(daily, snapshots, rates, start, end)
     credit = money(F.coalesce(F.col("credit"), F.lit(0)))
     debit = money(F.coalesce(F.col("debit"), F.lit(0)))

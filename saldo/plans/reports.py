@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import month_end, month_starts
 from saldo.operators import analytics, graph, quality, sketches
 from saldo.operators.balances import account_balances, opening_balance
+from saldo.operators.periods import balance_periods, on_days
 from saldo.operators.temporal import rate_calendar, valid_on
 from saldo.operators.turnover import account_turnover, fail_if
 from saldo.plans.marts import MONTH_END, MONTH_START, SEED_DATE, YEAR_END, YEAR_START
@@ -170,10 +171,15 @@ def top_accounts_by_turnover(spark: SparkSession, source_dir: str, start=YEAR_ST
     return analytics.top_accounts_by_month(_turnover(Detail(spark, source_dir), start, end))
 
 
+def account_balance_periods(spark: SparkSession, source_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Every account's balance history of a year as periods of unchanged balance."""
+    d = Detail(spark, source_dir)
+    return balance_periods(d.accounts, _turnover(d, start, end), _seed(d), start, end)
+
+
 def month_end_balances(spark: SparkSession, source_dir: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    """Balances on each month end of the year, from a full year of daily balances."""
-    ends = [month_end(d) for d in month_starts(start, end)]
-    return _balances(Detail(spark, source_dir), start, end).where(F.col("on_date").isin(ends))
+    """Balances on each month end of the year."""
+    return on_days(account_balance_periods(spark, source_dir, start, end), [month_end(d) for d in month_starts(start, end)])
 
 
 def balance_snapshot_reconciliation(spark: SparkSession, source_dir: str,

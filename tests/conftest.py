@@ -17,7 +17,6 @@ def spark():
     # Use the session's shared checkpoint folder; tests set their own only where it is unset.
     if not s.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="saldo-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
         s.sparkContext.setCheckpointDir(d)
     yield s
 
