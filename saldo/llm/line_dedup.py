@@ -20,7 +20,7 @@ from saldo.llm.near_dedup import linked_texts, text_key
 from saldo.llm.staging import staged, unused
 
 RATIO = 0.01  # a large site has many templates, each on a few hundredths of its pages
-LEAST_PAGES = 3  # a line on fewer pages is never boilerplate, however small the site
+CHANCE_PAGES = 3  # pages that may share a line by chance; they don't count towards the ratio, which matters on small sites
 
 
 def _key(line: Column) -> Column:
@@ -36,8 +36,8 @@ def boilerplate(docs: DataFrame, site: str, ratio: float = RATIO) -> DataFrame:
     pages = staged(pages.join(alike, "text_key").select("site", "page", "lines"), "page-lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     counts = pages.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("n"))
-    common = counts.where((F.col("n") >= LEAST_PAGES) & (F.col("line") != _key(F.lit(""))))
-    return (common.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+    common = counts.where((F.col("n") > CHANCE_PAGES) & (F.col("line") != _key(F.lit(""))))
+    return (common.join(totals, "site").where(F.col("n") - CHANCE_PAGES > ratio * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
