@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.near_dedup import linked_texts, text_key
+from saldo.llm.near_dedup import grouped_texts, text_key
 from saldo.llm.staging import staged, unused
 
 RATIO = 0.01  # a large site has many templates, each on a few hundredths of its pages
@@ -32,7 +32,7 @@ def boilerplate(docs: DataFrame, site: str, ratio: float = RATIO) -> DataFrame:
     lines = F.array_distinct(F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"), _key))
     pages = (docs.select(F.coalesce(F.col(site), F.lit("")).alias("site"), text_key(F.col("text")).alias("text_key"), lines.alias("lines"))
              .groupBy("site", "text_key").agg(F.any_value("lines").alias("lines")))
-    alike = linked_texts(docs).groupBy("text_key").agg(F.min("label").alias("page"))
+    alike = grouped_texts(docs).groupBy("text_key").agg(F.min("label").alias("page"))
     pages = staged(pages.join(alike, "text_key").select("site", "page", "lines"), "page-lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     counts = pages.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("n"))

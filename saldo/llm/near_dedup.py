@@ -7,15 +7,17 @@ threshold. Pairs are then verified on their full shingle sets.
 
 A band may be shared by very many similar documents, so pairs are never listed.
 Classes that are linked by bands, directly or not, form a neighbourhood, which is
-dealt to blocks of bounded size. Two blocks that share a band meet in one group,
-where all similarities come from one product of incidence matrices; only the
-number of links of each class and a spanning set of links leave it.
+dealt to blocks of bounded size. Blocks that share a band meet in one group, where
+all similarities come from one product of incidence matrices; only the number of
+links of each class and a spanning set of links leave it. Where the groups alone are
+wanted, classes that are already in one group are not compared again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ THRESHOLD = 0.8
 RECALL = 0.999  # chance that a pair at the threshold shares a band
 BAND_ROWS = 5
 BLOCK = 512  # classes in a block, about
+BLOCK_WORDS = 1 << 21  # words in a block, about; a longer text has a block of its own
 _COLUMNS = 4096  # shingles in one part of a matrix product
 
 
@@ -40,7 +43,7 @@ def band_count(threshold: float = THRESHOLD, recall: float = RECALL, rows: int =
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, row, text_key, a hash of the words in order, and the band hashes; a text without words has no bands."""
+    """doc_id, row, text_key, a hash of the words in order, their number, and the band hashes; a text without words has no bands."""
     bands = band_count()
     factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
@@ -59,9 +62,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     made[:, i // BAND_ROWS] = mix(made[:, i // BAND_ROWS] + low + np.uint64(i))
             sizes = np.zeros(part.rows + 1, np.int32)
             sizes[full + 1] = bands
-            yield pa.record_batch([*[batch.column(c).slice(part.first, part.rows) for c in ("doc_id", "row", "text_key")], pa.array(keys.view(np.int64)),
+            yield pa.record_batch([*[batch.column(c).slice(part.first, part.rows) for c in ("doc_id", "row", "text_key")], pa.array(keys.view(np.int64)), pa.array((hi - lo).astype(np.int64)),
                                    pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(made.reshape(-1).view(np.int64)))],
-                                  names=["doc_id", "row", "text_key", "key", "bands"])
+                                  names=["doc_id", "row", "text_key", "key", "size", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,43 +137,144 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def linked_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, row, text_key, label and n_links of every row of ``docs``; similar texts have the same label."""
+@dataclass(frozen=True)
+class _Candidates:
+    """Texts to compare, as tables that the steps of a join share."""
+
+    docs: DataFrame  # row, text
+    signed: DataFrame  # doc_id, row, text_key and the key of the row's class
+    classes: DataFrame  # key, copies, size in words, and a row that holds the text
+    members: DataFrame  # band, key: bands of more than one class
+    near: DataFrame  # key, label: the neighbourhood of every class in a band
+
+
+def _candidates(docs: DataFrame) -> _Candidates:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row(F.col("doc_id"), F.col("text")).alias("row"),
                        text_key(F.col("text")).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = staged(docs.mapInArrow(_signatures, "doc_id long, row long, text_key long, key long, bands array<long>"), "signatures")
-    classes = signed.groupBy("key").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
+    signed = staged(docs.mapInArrow(_signatures, "doc_id long, row long, text_key long, key long, size long, bands array<long>"), "signatures")
+    classes = signed.groupBy("key").agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("size").alias("size"),
+                                        F.any_value("bands").alias("bands"))
     banded = classes.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
     members = staged(banded.join(shared, "band"), "band-members")
-
     near = staged(components(members.select(F.col("key").alias("a"), F.col("head").alias("b"))), "neighbourhoods")
-    blocks = near.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = near.join(blocks, "label").select(F.col("node").alias("key"), "label", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    located = members.select("band", "key").join(placed, "key")
-    others = located.select("band", F.col("block").alias("other")).distinct()
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    cells = staged(located.join(others, "band").select(
-        "key", F.xxhash64("label", low, high).alias("cell"),
-        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side")).distinct(), "cells")
+    return _Candidates(docs, signed, classes.drop("bands"), members.select("band", "key"), near.withColumnRenamed("node", "key"))
 
-    known = classes.select("key", "row", "copies").join(cells.select("key").distinct(), "key")
-    known = staged(known, "candidates")
-    texts = (flag_listed(docs, "row", known.select("row"), "candidate").where("candidate")
+
+def _blocks() -> Column:
+    """Blocks that a group of classes fills, by their number and by their words (``size``)."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_WORDS))
+
+
+def _dealt(found: _Candidates, classes: DataFrame, salt: int = 0) -> DataFrame:
+    """``classes`` (key, label), each in one of the blocks of its label."""
+    sized = classes.join(found.classes.select("key", "size"), "key")
+    return sized.join(sized.groupBy("label").agg(_blocks().alias("blocks")), "label").select(
+        "key", "label", "blocks", F.pmod(F.xxhash64("key", F.lit(salt)), "blocks").alias("block"))
+
+
+def _links(found: _Candidates, cells: DataFrame) -> DataFrame:
+    """Compare the classes that share a cell, but for those on the same side of one: key, links and the smallest key reached."""
+    cells = staged(cells, "cells")
+    known = staged(found.classes.join(cells.select("key").distinct(), "key"), "candidates")
+    texts = (flag_listed(found.docs, "row", known.select("row"), "candidate").where("candidate")
              .join(known.select("key", "row"), "row"))
     sets = texts.select("text", "key").mapInArrow(_shingle_sets, "key long, grams array<long>")
-    packs = max(1, cells.count() // BLOCK)
-    found = staged(cells.join(known.select("key", "copies"), "key").join(sets, "key")
-                   .withColumn("pack", F.pmod(F.xxhash64("cell"), F.lit(packs)))
-                   .groupBy("pack").applyInArrow(_verify, "key long, links long, root long"), "links")
-
-    groups = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    return (signed.select("doc_id", "row", "text_key", "key").join(classes.select("key", "copies"), "key").join(links, "key", "left")
+    joined = cells.join(known.select("key", "copies", "size"), "key")
+    packs = joined.agg(F.greatest(_blocks(), F.lit(1))).first()[0]
+    return staged(joined.drop("size").join(sets, "key").withColumn("pack", F.pmod(F.xxhash64("cell"), F.lit(packs)))
+                  .groupBy("pack").applyInArrow(_verify, "key long, links long, root long"), "links")
+
+
+def _meeting(located: DataFrame, apart: Column | None = None) -> DataFrame:
+    """Cells in which the classes of ``located`` (band, key, block) meet all blocks that share a band with theirs.
+
+    ``apart`` may name pairs of blocks, by ``mine`` and ``theirs``, that needn't meet.
+    """
+    sides = located.select("band", "block", *(["owner"] if apart is not None else [])).distinct()
+    pairs = sides.alias("mine").join(sides.alias("theirs"), "band")
+    if apart is not None:
+        pairs = pairs.where(~apart)
+    pairs = pairs.select("band", F.col("mine.block").alias("block"), F.col("theirs.block").alias("other"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return located.join(pairs, ["band", "block"]).select(
+        "key", F.xxhash64("label", low, high).alias("cell"),
+        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side")).distinct()
+
+
+def linked_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, row, text_key, label and n_links of every row of ``docs``; similar texts have the same label.
+
+    Every link is counted, so the work for one group grows with the square of its
+    different texts. ``grouped_texts`` gives the labels alone for less.
+    """
+    found = _candidates(docs)
+    links = _links(found, _meeting(found.members.join(_dealt(found, found.near), "key")))
+    groups = components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    return (found.signed.select("doc_id", "row", "text_key", "key").join(found.classes.select("key", "copies"), "key").join(counts, "key", "left")
             .join(groups.withColumnRenamed("node", "key"), "key", "left")
             .select("doc_id", "row", "text_key", F.coalesce("label", "key").alias("label"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
 
 
+def grouped_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, row, text_key and label of every row of ``docs``; similar texts have the same label.
+
+    A neighbourhood that fills one block is compared there in full. In a larger one
+    each block first finds its own groups, and one class of each group goes on to the
+    next level, until few are left. So a million edited copies of a text are joined by
+    about as many rows. What then still shares a band across two groups is compared
+    exactly; classes that are already in one group are not compared again.
+    """
+    found = _candidates(docs)
+    dealt = staged(_dealt(found, found.near), "blocks")
+    large = dealt.where("blocks > 1").select("key", "label")
+    edges = _levels(found, dealt)
+    if not large.isEmpty():
+        edges = edges.unionByName(_between_groups(found, large, components(edges)))
+    groups = components(edges).withColumnRenamed("node", "key")
+    return (found.signed.select("doc_id", "row", "text_key", "key").join(groups, "key", "left")
+            .select("doc_id", "row", "text_key", F.coalesce("label", "key").alias("label")))
+
+
+def _levels(found: _Candidates, dealt: DataFrame) -> DataFrame:
+    """Links (a, b) inside blocks, level by level; each level has at most half the classes of the one before."""
+    edges, level = None, 0
+    while True:
+        links = _links(found, dealt.select("key", F.xxhash64("label", "block").alias("cell"), F.lit(0).alias("side")))
+        links = links.where("key <> root").select(F.col("key").alias("a"), F.col("root").alias("b"))
+        edges = links if edges is None else edges.unionByName(links)
+        before = dealt.where("blocks > 1").select("key", "label")
+        after = before.join(links.select(F.col("a").alias("key")), "key", "left_anti")
+        left = after.count()
+        if not left or 2 * left > before.count():
+            return edges
+        level += 1
+        dealt = staged(_dealt(found, after, level), "blocks")
+
+
+def _between_groups(found: _Candidates, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) between classes of ``large`` neighbourhoods that share a band but no group yet.
+
+    A group that fills a block has blocks of its own, which never meet each other.
+    Smaller groups share blocks, each whole in one.
+    """
+    owned = large.join(groups.select(F.col("node").alias("key"), F.col("label").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
+    located = found.members.join(owned, "key")
+    mixed = located.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("band")
+    located = staged(located.join(mixed, "band"), "unsettled")
+    open_classes = located.select("key", "label", "group").distinct().join(found.classes.select("key", "size"), "key")
+    fills = open_classes.groupBy("label", "group").agg(_blocks().alias("blocks"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    shared = fills.where("blocks = 1").groupBy("label").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("size") / BLOCK_WORDS)).alias("shared"))
+    places = fills.select("label", "group", "blocks").join(shared, "label", "left")
+    own = F.col("blocks") > 1
+    placed = located.join(places, ["label", "group"]).select(
+        "band", "key", "label", F.when(own, F.col("group")).alias("owner"),
+        F.when(own, F.xxhash64("group", F.pmod(F.xxhash64("key"), "blocks"))).otherwise(F.pmod(F.xxhash64("group"), "shared")).alias("block"))
+    return _links(found, _meeting(placed, F.coalesce(F.col("mine.owner") == F.col("theirs.owner"), F.lit(False)))).select(
+        F.col("key").alias("a"), F.col("root").alias("b"))
+
+
 def _named(labelled: DataFrame) -> DataFrame:
     return labelled.join(labelled.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label")
 
@@ -194,6 +298,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows without doc_id stay, as do rows that repeat the doc_id that stays. If a
     doc_id comes with several texts, each text stays or goes by its own class.
     """
-    gone = staged(_named(linked_texts(docs)).where("doc_id <> class_id").select("row").distinct(), "near-copies")
+    gone = staged(_named(grouped_texts(docs)).where("doc_id <> class_id").select("row").distinct(), "near-copies")
     row = unused(docs, "near_copy_row")
     return without_listed(docs.withColumn(row, _row(docs["doc_id"], docs["text"])), row, gone).drop(row)
