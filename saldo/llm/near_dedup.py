@@ -231,7 +231,9 @@ def grouped_texts(docs: DataFrame) -> DataFrame:
     large = dealt.where("blocks > 1").select("key", "label")
     edges = _levels(found, dealt)
     if not large.isEmpty():
-        edges = edges.unionByName(_between_groups(found, large, components(edges)))
+        unsettled = staged(_unsettled(found, large, components(edges)), "unsettled")
+        if not unsettled.isEmpty():
+            edges = edges.unionByName(_between_groups(found, unsettled))
     groups = components(edges).withColumnRenamed("node", "key")
     return (found.signed.select("doc_id", "row", "text_key", "key").join(groups, "key", "left")
             .select("doc_id", "row", "text_key", F.coalesce("label", "key").alias("label")))
@@ -253,16 +255,20 @@ def _levels(found: _Candidates, dealt: DataFrame) -> DataFrame:
         dealt = staged(_dealt(found, after, level), "blocks")
 
 
-def _between_groups(found: _Candidates, large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) between classes of ``large`` neighbourhoods that share a band but no group yet.
+def _unsettled(found: _Candidates, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Classes of ``large`` neighbourhoods in the bands that reach more than one group: band, key, label and group."""
+    owned = large.join(groups.select(F.col("node").alias("key"), F.col("label").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
+    located = found.members.join(owned, "key")
+    mixed = located.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("band")
+    return located.join(mixed, "band")
+
+
+def _between_groups(found: _Candidates, located: DataFrame) -> DataFrame:
+    """Links (a, b) between classes of ``located`` that share a band but no group yet.
 
     A group that fills a block has blocks of its own, which never meet each other.
     Smaller groups share blocks, each whole in one.
     """
-    owned = large.join(groups.select(F.col("node").alias("key"), F.col("label").alias("group")), "key", "left").withColumn("group", F.coalesce("group", "key"))
-    located = found.members.join(owned, "key")
-    mixed = located.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("band")
-    located = staged(located.join(mixed, "band"), "unsettled")
     open_classes = located.select("key", "label", "group").distinct().join(found.classes.select("key", "size"), "key")
     fills = open_classes.groupBy("label", "group").agg(_blocks().alias("blocks"), F.count("*").alias("n"), F.sum("size").alias("size"))
     shared = fills.where("blocks = 1").groupBy("label").agg(F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("size") / BLOCK_WORDS)).alias("shared"))
