@@ -105,3 +105,16 @@ def account_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFra
         F.when(F.col("sign").isNotNull(), F.sum("d").over(run)).cast(MONEY).alias("balance_out"),
         F.when(F.col("sign").isNotNull(), F.sum("d_rub").over(run)).cast(MONEY).alias("balance_out_rub"))
 
+
+def corrected_balances(balances: DataFrame, accounts: DataFrame, change: DataFrame, start, end) -> DataFrame:
+    """``balances`` of [start, end] after the turnover has changed by ``change``.
+
+    A balance is a sum of signed turnover. So the change is summed up by itself, up to
+    the next day on which its account starts from 0 again, and added to what is there.
+    Only the accounts in ``change`` are computed; all others keep their rows.
+    """
+    touched = accounts.join(change.select("account_rk").distinct(), "account_rk", "left_semi")
+    more = account_balances(touched, change, None, start, end).toDF("on_date", "account_rk", "more", "more_rub")
+    plus = lambda balance, by: (F.col(balance) + F.coalesce(F.col(by), F.lit(0))).cast(MONEY).alias(balance)
+    return (balances.where(F.col("on_date").between(lit_date(start), lit_date(end))).join(more, ["on_date", "account_rk"], "left")
+            .select("on_date", "account_rk", plus("balance_out", "more"), plus("balance_out_rub", "more_rub")))

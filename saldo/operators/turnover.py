@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import lit_date
 from saldo.functions.money import MONEY, money, to_rubles
 from saldo.operators.temporal import daily_rates
+from saldo.schemas import TURNOVER_SCHEMA
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -84,3 +85,11 @@ def in_roubles(daily: DataFrame, snapshots: DataFrame, rates: DataFrame, start,
         "on_date", "account_rk",
         credit.alias("credit_amount"), to_rubles(credit, rate).alias("credit_amount_rub"),
         debit.alias("debet_amount"), to_rubles(debit, rate).alias("debet_amount_rub"))
+
+
+def turnover_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Turnover rows that lead from ``before`` to ``after`` when added; days and accounts without a change have none."""
+    keys, amounts = TURNOVER_SCHEMA.names[:2], TURNOVER_SCHEMA.names[2:]
+    taken = before.select(*keys, *((-F.col(c)).alias(c) for c in amounts))
+    sums = after.unionByName(taken).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in amounts))
+    return sums.where(F.greatest(*(F.abs(c) for c in amounts)) > 0)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, day_series, days_between, lit_date, report_period
 from saldo.functions.money import WIDE
-from saldo.operators.balances import account_balances, opening_balance
+from saldo.operators.balances import account_balances, corrected_balances, opening_balance
 from saldo.operators.form101 import changed_rows, form101
-from saldo.operators.turnover import account_turnover
+from saldo.operators.turnover import account_turnover, turnover_change
 from saldo.plans.audit import Audit, range_subject
 from saldo.plans.warehouse import BALANCE, F101, F101_RESTATED, TURNOVER, Warehouse
 from saldo.schemas import BALANCE_SCHEMA, F101_SCHEMA, TURNOVER_SCHEMA, f101_amount_columns
@@ -128,26 +128,49 @@ class Marts:
     def catch_up_balances(self, start, end) -> None:
         """Refill balances from the first day of [start, end] that is behind, to ``end``.
 
-        A day is behind if its balances were not finished, or if its turnover or the
-        seed was written after them. A seed that was not finished is written again.
+        A seed that was not finished is written again.
         """
         seed = self.wh.notes("dm", BALANCE)
         if seed.get("seed_written") == "False":
             self.seed(seed["seed_date"], audited=False)
-        seeded = int(self.wh.notes("dm", BALANCE).get("seed_before", 0)) if seed else 0
+        day = self._first_behind(start, end)
+        if day:
+            self.fill_balances(day, end)
+
+    def _first_behind(self, start, end) -> dt.date | None:
+        """The first day whose balances were not finished, or whose turnover or seed was written after them."""
+        seeded = int(self.wh.notes("dm", BALANCE).get("seed_before", 0))
         turnover, balances = self.audit.days("turnover_day"), self.audit.days("balance_day")
         for day in days_between(start, end):
             if _unfinished(balances, day) or max(turnover.get(day, (-1, -1))[1], seeded - 1) > balances[day][0]:
-                self.fill_balances(day, end)
-                return
+                return day
+        return None
 
     def recompute_after_append(self, days: list[dt.date], start, end) -> None:
         """After postings were appended on ``days``: refill the turnover of those within [start, end], then balances."""
-        touched = sorted(d for d in days if as_date(start) <= d <= as_date(end))
-        if touched:
-            self.refill_turnover(touched)
+        self.refill_changed(sorted(d for d in days if as_date(start) <= d <= as_date(end)), start, end)
+
+    def refill_changed(self, days: list[dt.date], start, end, postings: DataFrame | None = None, subject: str = "recompute") -> None:
+        """Refill the turnover of ``days``, given in order, and bring the balances of [start, end] up to date.
+
+        If they were up to date before, only the difference is carried forward. Should
+        that be stopped, the log shows these days as unfinished, and they are filled anew.
+        """
+        within = [d for d in days if as_date(start) <= d <= as_date(end)]
+        of_days = lambda: self.turnover().where(F.col("on_date").isin(within))
+        before = of_days().checkpoint() if within and self._first_behind(start, end) is None else None
+        if days:
+            self.refill_turnover(days, postings, subject)
+        if before is not None:
+            self._carry_forward(turnover_change(before, of_days()), within[0], as_date(end))
         self.catch_up_balances(start, end)
 
+    def _carry_forward(self, change: DataFrame, start: dt.date, end: dt.date) -> None:
+        days = days_between(start, end)
+        with self.audit.around(("balance", range_subject(start, end)), *_day_work("balance_day", days)):
+            rows = corrected_balances(self.balances(), self.inputs.accounts, change, start, end)
+            self.wh.replace_slices("dm", BALANCE, rows, [{"on_date": d} for d in days])
+
     def resume(self, start, end) -> None:
         """Finish a stopped run over [start, end], wherever it stopped.
 
@@ -304,8 +327,8 @@ def _append_late(m: Marts, late: DataFrame, start, end) -> None:
 def recompute_after_late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build January's marts, append the late posting delivery, recompute what it touches.
 
-    Only the turnover days that received late rows are refilled, and balances
-    from the earliest such day onward; the result is January's balance mart.
+    Only the turnover days that received late rows are refilled. What changed is
+    carried forward in the balances of its accounts; the result is January's balance mart.
     """
     m, d = _with_own_postings(spark, source_dir, "late")
     m.build(report_dates=())

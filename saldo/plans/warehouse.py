@@ -171,7 +171,7 @@ class Warehouse:
         """Replace whole slices; those without new rows end up empty. Returns the slices that got rows, as text.
 
         New files take the place of old ones only when all are written, so a
-        failure leaves the table as it was. ``df`` may read other slices of it.
+        failure leaves the table as it was. ``df`` may read the table, these slices included.
         """
         parts, filled = self._partitions(layer, name), Observation()
         slice_text = F.concat_ws("|", *(F.coalesce(F.col(p).cast("string"), F.lit("None")) for p in parts))

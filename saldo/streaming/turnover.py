@@ -38,9 +38,11 @@ class TurnoverSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self.landing.land(batch, batch_id)
-        if days:
-            self.m.refill_turnover(days, self.landing.postings(batch_id), f"batch {batch_id}")
-        self.catch_up()
+        postings, subject = self.landing.postings(batch_id), f"batch {batch_id}"
+        if self.balance_range:
+            self.m.refill_changed(days, *self.balance_range, postings, subject)
+        elif days:
+            self.m.refill_turnover(days, postings, subject)
 
     def catch_up(self) -> None:
         if self.balance_range:

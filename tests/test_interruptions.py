@@ -58,6 +58,33 @@ def test_a_stopped_upsert_leaves_the_old_rows(wh, tmp_path, monkeypatch, step):
     assert {r.account_rk: r.balance_out for r in wh.read("ds", spec.name).collect()} == {1: 5.0, 2: 7.0, 3: 8.0}
 
 
+def test_late_postings_are_carried_forward_and_a_stop_is_repaired(spark, m, monkeypatch):
+    late = spark.createDataFrame([(dt.date(2018, 1, 2), 3, 2, 120.0, 2.0), (dt.date(2018, 1, 4), 5, 4, 9.0, 1.0)], ex.POSTINGS_DDL)
+    days = [dt.date(2018, 1, 2), dt.date(2018, 1, 4)]
+    m.build(SEED, FIRST, LAST, ())
+    old, m.inputs.postings = m.inputs.postings, m.inputs.postings.unionByName(late)
+    m.build(SEED, FIRST, LAST, ())
+    expected = rows(m.balances())
+
+    m.inputs.postings = old
+    m.build(SEED, FIRST, LAST, ())
+    assert rows(m.balances()) != expected
+    m.inputs.postings = m.inputs.postings.unionByName(late)
+    with monkeypatch.context() as patch:
+        patch.setattr(m, "fill_balances", stop)  # not needed: the difference is enough
+        m.recompute_after_append(days, FIRST, LAST)
+    assert rows(m.balances()) == expected
+
+    m.inputs.postings = old
+    m.build(SEED, FIRST, LAST, ())
+    m.inputs.postings = old.unionByName(late)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr("saldo.plans.marts.corrected_balances", stop)
+        m.recompute_after_append(days, FIRST, LAST)
+    m.resume(FIRST, LAST)
+    assert rows(m.balances()) == expected
+
+
 def test_a_run_stopped_in_its_seed_is_finished(m, monkeypatch):
     def build():
         m.seed(SEED, audited=False)

@@ -1,11 +1,13 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
 
-from saldo.operators.balances import account_balances, opening_balance
+from saldo.operators.balances import account_balances, corrected_balances, opening_balance
 from saldo.operators.form101 import form101
-from saldo.operators.turnover import account_turnover
+from saldo.operators.turnover import account_turnover, turnover_change
+from saldo.schemas import TURNOVER_SCHEMA
 from tests import example as ex
 
 D = dt.date
@@ -91,3 +93,29 @@ def test_reversed_range_is_empty(marts, spark):
         "cast(0 as decimal(23,8)) credit_amount", "cast(0 as decimal(23,8)) credit_amount_rub",
         "cast(0 as decimal(23,8)) debet_amount", "cast(0 as decimal(23,8)) debet_amount_rub"),
         seed, D(2018, 1, 5), D(2018, 1, 4)).count() == 0
+
+
+def test_carried_changes_equal_a_full_run_over_gaps_and_type_changes(spark):
+    rng, first = random.Random(4), dt.date(2018, 1, 1)
+    day = lambda n: first + dt.timedelta(days=n)
+    versions, before, after = [], [], []
+    for account in range(40):
+        at = rng.randrange(4)
+        while at < 20:
+            to = at + rng.randrange(6)
+            versions.append((day(at), day(to), account, "", rng.choice([ex.ACT, ex.PAS, ex.PAS, None]), 1, "643"))
+            at = to + 1 + rng.choice([0, 0, 3])
+        for n in range(20):
+            row = lambda: (day(n), account, *(Decimal(rng.randrange(1, 10**6)) / 100 for _ in range(4)))
+            same = row()
+            kept, new = rng.choice([(None, None), (same, same), (same, same), (None, row()), (same, None), (same, row())])
+            before += [kept] if kept else []
+            after += [new] if new and account % 2 else [kept] if kept else []
+    accounts = spark.createDataFrame(versions, ex.ACCOUNTS_DDL)
+    old, new = (spark.createDataFrame(r, TURNOVER_SCHEMA) for r in (before, after))
+    seeds = spark.createDataFrame([(a, Decimal(a), Decimal(2 * a)) for a in range(40)], "account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    balances = lambda turnover: account_balances(accounts, turnover, seeds, day(0), day(19))
+    change = turnover_change(old, new)
+    assert {r.account_rk % 2 for r in change.collect()} == {1}
+    found = corrected_balances(balances(old), accounts, change, day(0), day(19))
+    assert sorted(found.collect(), key=str) == sorted(balances(new).collect(), key=str)
