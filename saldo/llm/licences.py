@@ -6,8 +6,8 @@ template's words. Passages run across line breaks, start at any template word an
 are ``REACH`` times as long as the template. Template words are ordered by how
 many documents hold them, rarest first. A text that misses all words of a
 template's short rare prefix cannot reach the threshold, so only texts that hold
-a prefix word are joined, and passages are formed only in texts that hold enough
-of the template's words at all.
+a prefix word are joined. Passages are formed only in texts that hold enough of the
+template's words at all, and only where enough of them stand close together.
 """
 
 from __future__ import annotations
@@ -99,7 +99,9 @@ def notice_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
              # Of several prefix words of one pair, only the first one counts.
              .where((F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("word"))))
     starts = F.filter(F.transform("words", lambda w, at: F.when(F.array_contains("template", w), at)), lambda at: at.isNotNull())
-    passages = pairs.select("*", F.explode(starts).alias("start")).withColumn("passage", F.slice("words", F.col("start") + 1, F.col("length")))
+    # A passage can only reach the threshold if as many template words as needed stand within its length.
+    dense = F.filter("starts", lambda at, i: F.get("starts", i + F.col("needed") - 1) - at < F.col("length"))
+    passages = pairs.select("*", starts.alias("starts")).select("*", F.explode(dense).alias("start")).withColumn("passage", F.slice("words", F.col("start") + 1, F.col("length")))
     places = F.filter(F.transform("template", lambda w: F.array_position("passage", w)), lambda at: at > 0)
     return (passages.withColumn("places", F.transform(places, lambda at: at + F.col("start"))).where(F.size("places") >= F.col("needed"))
             .select("doc_id", "text_key", "label", (F.size("places") / F.size("template")).alias("containment"), "places"))
