@@ -1,8 +1,8 @@
 """Graph analytics over the account graph formed by postings.
 
 Both algorithms iterate DataFrame joins and aggregations; each round's state
-is checkpointed to the shared checkpoint folder, which cuts the lineage and
-survives lost executors. Edge lists are aggregated first (one row per account
+is written to the shared folder, which cuts the lineage and survives lost
+executors. Edge lists are aggregated first (one row per account
 pair), so a hub account contributes one row per partner, not per posting.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.session import ensure_checkpoint_dir
+from saldo.session import ensure_checkpoint_dir, staged
 
 
 def undirected_edges(postings: DataFrame) -> DataFrame:
@@ -25,6 +25,14 @@ def nodes(postings: DataFrame) -> DataFrame:
                            .alias("account_rk")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (a > b) either points at one smaller node or is pointed at."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return not degrees.agg(F.bool_or(F.col("out") + F.col("into") > 1)).first()[0]
+
+
 def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) of every node in ``edges`` (a, b): label is the smallest node it is linked to.
 
@@ -34,27 +42,19 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     takes about log n rounds. A hub's neighbours are never gathered in one
     place: minima are partial aggregates and Spark may split the joins.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-
-    def star(pairs: DataFrame, larger: bool) -> DataFrame:
-        """``pairs`` has each node beside its neighbours; ``larger`` re-points those above it, else those below."""
-        least = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        moved = pairs.join(least, "a")
-        if larger:
-            return moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        return moved.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            least.select("a", F.col("low").alias("b"))).where("a <> b")
-
-    now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    seen = None
+    def nearest(pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with the smallest node, low, among each a and its neighbours."""
+        return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "a")
+
+    now = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
     for _ in range(max_rounds):
-        fingerprint = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if fingerprint == seen:
+        if _only_stars(now):
             return now.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-        seen = fingerprint
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        now = star(star(both, larger=True).distinct(), larger=False).distinct().checkpoint()
+        larger = nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = nearest(larger).select(F.explode(F.array("b", "a")).alias("a"), F.col("low").alias("b"))
+        now = staged(smaller.where("a <> b").distinct(), "edges")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
