@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import staged
 from saldo.llm.textbytes import PRIME, mix, slices, words
+from saldo.session import staged
 
 SHARDS = 3
 LONGEST = 3  # words

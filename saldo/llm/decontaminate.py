@@ -21,7 +21,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import staged, unused
+from saldo.llm.staging import unused
+from saldo.session import staged
 
 WIDTH = 5  # words in a window
 CONTAINMENT = 0.8  # share of an item's windows that makes a leak

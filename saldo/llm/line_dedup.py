@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.near_dedup import grouped_texts, text_key
-from saldo.llm.staging import staged, unused
+from saldo.llm.staging import unused
+from saldo.session import staged
 
 RATIO = 0.01  # a large site has many templates, each on a few hundredths of its pages
 CHANCE_PAGES = 3  # pages that may share a line by chance; they don't count towards the ratio, which matters on small sites

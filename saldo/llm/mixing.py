@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import staged, unused
+from saldo.llm.staging import unused
+from saldo.session import staged
 
 MAX_REPEATS = 4.0
 BUCKETS = 4096

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import flag_listed, staged, unused, without_listed
+from saldo.llm.staging import flag_listed, unused, without_listed
 from saldo.llm.textbytes import INVERSE, PRIME, mix, powers, shingles, slices, words
 from saldo.operators.graph import components
+from saldo.session import staged
 
 WIDTH = 5
 THRESHOLD = 0.8

@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.session import shared_dir
-
 LIST_BITS = 1 << 24  # bits of the map that stands for a list of identifiers: 2 MB
 
 
-def staged(frame: DataFrame, name: str, *folders: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    ``folders`` are columns whose values get a folder each, so that a filter on them
-    reads only theirs. This cuts the lineage, survives lost executors, and lets Spark plan the
-    joins that follow from the table's real size.
-    """
-    path = f"{shared_dir(frame.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    frame.write.partitionBy(*folders).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def unused(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""
     taken = {c.lower() for c in frame.columns}

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.staging import staged
+from saldo.session import staged
 
 STEPS = 64  # grid steps in a unit
 ORIGIN = 1_000_000  # grid value of 0
