@@ -46,5 +46,10 @@ def heavy_hitters(postings: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_postings(postings: DataFrame, fraction: float = 0.001, seed: int = 20180101) -> DataFrame:
-    """Bernoulli sample: each line kept independently with probability ``fraction``."""
-    return postings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample of postings read from files: each line is kept with probability ``fraction``.
+
+    A line's place in its file decides, so a seed gives the same lines however the
+    files are split among tasks.
+    """
+    chance = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / float(1 << 53)
+    return postings.where(chance < fraction)

@@ -80,7 +80,7 @@ def test_scores_and_forecasts(spark, folder):
     assert len(forecast) == 4 * 14 and forecast[4, D(2018, 2, 1)][0] == pytest.approx(3)
     days = table(reports.daily_turnover_forecast(spark, folder), ["ledger_account", "on_date"], "forecast_rub")
     assert len(days) == 4 * 31  # three ledger accounts and the postings without one
-    assert days["45201", D(2019, 1, 1)] == (Decimal("0.05769231"),)  # one turnover of 3 on 52 Tuesdays
+    assert days["45201", D(2019, 1, 1)] == (Decimal("0.06666667"),)  # one turnover of 3 on 45 Tuesdays outside the last days of a month
 
 
 def test_late_postings_restate_the_report(spark, folder):

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from saldo.operators import graph, sketches
+from saldo.session import session_conf
 from tests.example import POSTINGS_DDL
 
 D = dt.date
@@ -52,6 +53,11 @@ def test_sample_is_seeded_subset(spark, sf01):
     n = p.count()
     assert a.exceptAll(b).count() == 0 and a.exceptAll(p).count() == 0
     assert abs(a.count() - 0.001 * n) <= 4 * (0.001 * n) ** 0.5
+    rows, parts = sorted(map(str, a.collect())), a.rdd.getNumPartitions()
+    with session_conf(spark, **{"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.files.openCostInBytes": "1k"}):
+        split = sketches.sample_postings(spark.read.parquet(f"{sf01}/ft_posting_f.parquet"))
+        assert split.rdd.getNumPartitions() > parts
+        assert sorted(map(str, split.collect())) == rows
 
 
 def test_components_match_union_find(spark):
