@@ -42,6 +42,7 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     takes about log n rounds. A hub's neighbours are never gathered in one
     place: minima are partial aggregates and Spark may split the joins.
     """
+
     def nearest(pairs: DataFrame) -> DataFrame:
         """``pairs`` (a, b) with the smallest node, low, among each a and its neighbours."""
         return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "a")
