@@ -2,27 +2,23 @@
 
 The daily recurrence "today = yesterday + signed turnover" is evaluated for a
 whole date range at once. An account's balance restarts from 0 after any day
-on which it has no valid version or no known type; an island number marks the
-runs of consecutive typed days, and the balance is a running sum within its
-island (plus the opening balance for the island that starts the range).
-
-Only one shuffle moves data: versions, turnover and previous balances, all
-keyed by account, are hash-partitioned by account; versions are expanded into
-days after that shuffle, so shuffled bytes grow with the inputs, not with
-accounts x days. Each window partition holds one account's days, so a hot
-account cannot skew it beyond the length of the range.
+on which it has no valid version or no known type. Between two days on which an
+account has postings or a new version its balance stays the same, so balances are
+computed for such periods, and written out day by day only at the end: what is
+shuffled and sorted grows with the inputs, not with accounts x days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import as_date, lit_date
-from saldo.functions.ledger import balance_sign
+from saldo.functions.dates import lit_date
 from saldo.functions.money import MONEY, money, to_rubles
-from saldo.operators.temporal import clipped_days, daily_rates, valid_within
+from saldo.operators.periods import balance_steps, each_day
+from saldo.operators.temporal import daily_rates
 from saldo.operators.turnover import fail_if
+from saldo.schemas import BALANCE_SCHEMA
 
 
 def opening_balance(snapshots: DataFrame, rates: DataFrame, seed_date) -> DataFrame:
@@ -46,64 +42,7 @@ def account_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFra
     balance_out, balance_out_rub); missing or NULL counts as 0. Fails when an
     account has two versions valid on one day.
     """
-    s, e = as_date(start), as_date(end)
-    if s > e:
-        return accounts.sparkSession.createDataFrame(
-            [], "on_date date, account_rk bigint, balance_out decimal(23,8), "
-                "balance_out_rub decimal(23,8)")
-    none = F.lit(None).cast(MONEY)
-    versions = accounts.where(valid_within(s, e)).select(
-        "account_rk", F.lit(1).alias("version"), balance_sign(F.col("char_type")).alias("sign"),
-        clipped_days(s, e).alias("days"),
-        none.alias("deb"), none.alias("cre"), none.alias("deb_rub"), none.alias("cre_rub"),
-        none.alias("seed"), none.alias("seed_rub"))
-    turn = turnover.where(F.col("on_date").between(lit_date(s), lit_date(e))).select(
-        "account_rk", F.lit(0).alias("version"), F.lit(None).cast("int").alias("sign"),
-        F.array(F.col("on_date")).alias("days"),
-        F.col("debet_amount").cast(MONEY).alias("deb"), F.col("credit_amount").cast(MONEY).alias("cre"),
-        F.col("debet_amount_rub").cast(MONEY).alias("deb_rub"),
-        F.col("credit_amount_rub").cast(MONEY).alias("cre_rub"),
-        none.alias("seed"), none.alias("seed_rub"))
-    parts = versions.unionByName(turn)
-    if previous is not None:
-        parts = parts.unionByName(previous.select(
-            "account_rk", F.lit(0).alias("version"), F.lit(None).cast("int").alias("sign"),
-            F.array(lit_date(s)).alias("days"),
-            none.alias("deb"), none.alias("cre"), none.alias("deb_rub"), none.alias("cre_rub"),
-            F.col("balance_out").cast(MONEY).alias("seed"),
-            F.col("balance_out_rub").cast(MONEY).alias("seed_rub")))
-    # The one shuffle: everything about an account meets in one partition.
-    days = (parts.repartition("account_rk")
-            .select("*", F.explode("days").alias("on_date")).drop("days"))
-    day = (days.groupBy("account_rk", "on_date").agg(
-        F.sum("version").alias("versions"), F.max("sign").alias("sign"),
-        F.sum("deb").alias("deb"), F.sum("cre").alias("cre"),
-        F.sum("deb_rub").alias("deb_rub"), F.sum("cre_rub").alias("cre_rub"),
-        F.sum("seed").alias("seed"), F.sum("seed_rub").alias("seed_rub"))
-        .where(F.col("versions") >= 1))
-    day = fail_if(day, F.col("versions") > 1, "an account has two versions valid on one day")
-
-    def delta(d, c, seed):
-        flow = F.coalesce(F.col(d), F.lit(0)) - F.coalesce(F.col(c), F.lit(0))
-        # Not a product with the sign: Spark would cut the decimals of wide factors.
-        signed = F.when(F.col("sign") == 1, flow).when(F.col("sign") == -1, -flow)
-        return signed + F.coalesce(F.col(seed), F.lit(0))
-
-    by_day = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    island = (F.datediff(F.col("on_date"), lit_date(s)) + 1
-              - F.count("sign").over(by_day))
-    run = (Window.partitionBy("account_rk", "island").orderBy("on_date")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # A seed only reaches the island that starts on ``start``: a start day
-    # without a type has no sign, so its delta (seed included) is NULL.
-    staged = day.select(
-        "account_rk", "on_date", "sign", island.alias("island"),
-        delta("deb", "cre", "seed").alias("d"), delta("deb_rub", "cre_rub", "seed_rub").alias("d_rub"))
-    return staged.select(
-        "on_date", "account_rk",
-        F.when(F.col("sign").isNotNull(), F.sum("d").over(run)).cast(MONEY).alias("balance_out"),
-        F.when(F.col("sign").isNotNull(), F.sum("d_rub").over(run)).cast(MONEY).alias("balance_out_rub"))
+    return each_day(balance_steps(accounts, turnover, previous, start, end)).select(*BALANCE_SCHEMA.names)
 
 
 def corrected_balances(balances: DataFrame, accounts: DataFrame, change: DataFrame, start, end) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.operators.balances import account_balances
 from saldo.operators.periods import OPEN_END, balance_periods, on_days, versions_from_lists
+from saldo.plans.warehouse import BALANCE, Warehouse
 from tests import example as ex
 
 D = dt.date
@@ -50,6 +51,27 @@ def test_periods_written_out_are_the_daily_balances(spark):
             assert (r.balance_out, r.balance_out_rub) != (following.balance_out, following.balance_out_rub)
 
 
+def test_days_are_made_after_balances_are_computed(spark):
+    """So sorted and shuffled rows follow the postings, not accounts times days."""
+    accounts, turnover, _ = random_history(random.Random(8))
+    a, t = spark.createDataFrame(accounts, ex.ACCOUNTS_DDL), spark.createDataFrame(turnover, TURNOVER)
+    plan = account_balances(a, t, None, START, END)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Window") < plan.index("Aggregate")
+
+
+def test_slices_of_days_from_periods(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), "periods_by_day")
+    wh.create_layers()
+    wh.create_marts()
+    year = [D(2018, 1, 1) + dt.timedelta(days=n) for n in range(365)]
+    rows = [(rk, year[at], year[min(at + 36, 364)], Decimal(at), Decimal(rk)) for rk in range(3) for at in range(rk, 365, 37)]
+    periods = spark.createDataFrame(rows, "account_rk bigint, from_date date, to_date date, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    written = wh.replace_slices("dm", BALANCE, periods, [{"on_date": d} for d in year])
+    found = {(r.on_date, r.account_rk): r.balance_out for r in wh.read("dm", BALANCE).collect()}
+    assert found == {(d, rk): at for rk, first, last, at, _ in rows for d in year if first <= d <= last}
+    assert len(written) == 365 and wh.read("dm", BALANCE).count() == len(found)
+
+
 def test_overlapping_versions_fail(spark):
     rows = [(day(0), day(5), 1, "1", ex.ACT, 1, "810"), (day(5), day(9), 1, "1", ex.ACT, 1, "810")]
     none = spark.createDataFrame([], TURNOVER)
