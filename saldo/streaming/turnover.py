@@ -39,10 +39,9 @@ class TurnoverSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self.landing.land(batch, batch_id)
         postings, subject = self.landing.postings(batch_id), f"batch {batch_id}"
-        if self.balance_range:
-            self.m.refill_changed(days, *self.balance_range, postings, subject)
-        elif days:
+        if days:
             self.m.refill_turnover(days, postings, subject)
+        self.catch_up()
 
     def catch_up(self) -> None:
         if self.balance_range:
