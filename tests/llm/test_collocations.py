@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from saldo.llm import queries
+from saldo.llm import collocations, queries
 
 SCHEMA = "doc_id long, text string, lang string, n string, key string, size string"
 
@@ -61,3 +62,19 @@ def test_phrases_equal_a_plain_count(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None)], [("one two three", "en")]])
 def test_nothing_to_find(spark, tmp_path, rows):
     assert found(spark, tmp_path, rows) == {}
+
+
+def test_equal_scores_at_the_last_rank_go_by_phrase(spark):
+    rows = [(f"left{i} right{i}", lang) for i in range(40) for lang in ("en", "fr") for _ in range(12)]
+    table = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), best=7)
+    got = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in table.collect()}
+    assert got == expected(rows, best=7) and len(got) == 14
+
+
+def test_a_task_picks_a_phrase_once_and_misses_none():
+    once, rng = collocations._Once(), np.random.default_rng(3)
+    keys = np.concatenate([rng.integers(0, 1 << 64, 500, np.uint64), np.array([0, 1, (1 << 64) - 1], np.uint64)])
+    picked = [keys[once.pick(keys, rng.integers(0, len(keys), 2000))] for _ in range(20)]
+    met = np.concatenate(picked)
+    assert set(met.tolist()) == set(keys.tolist())
+    assert len(met) < 2 * len(keys)
