@@ -99,3 +99,13 @@ def test_page_rank_matches_power_iteration(spark):
     got = {x.account_rk: x.rank for x in graph.page_rank(_postings(spark, rows)).collect()}
     assert abs(sum(got.values()) - 1) < 1e-9
     assert all(abs(got[v] - r[ix[v]]) < 1e-8 for v in nodes)
+
+
+def test_edges_stay_where_they_are_when_ranks_are_passed_on(spark):
+    postings = spark.createDataFrame([(i % 7, i % 5) for i in range(70)], "credit_account_rk long, debet_account_rk long")
+    with session_conf(spark, **{"spark.sql.adaptive.enabled": "false"}):
+        edges = graph._edges_by_source(postings, 4)
+        joined = edges.join(spark.range(7).withColumnRenamed("id", "src").hint("merge"), "src")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 30
+    assert plan.count("Exchange") == 1
