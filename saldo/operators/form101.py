@@ -8,9 +8,9 @@ grouped by chapter, second-order ledger account (account-number prefix) and
 account type, and split into rouble accounts, foreign-currency accounts and
 the total.
 
-Turnover is summed per account before any join, so nothing fans out; the
-three per-account inputs join the versions on ``account_rk`` in one
-co-partitioned chain; the chart of accounts is a bounded broadcast.
+Balances and turnover of an account are amounts of a period. They meet the versions
+of their account in one join on ``account_rk``, however many periods are reported, and
+are summed up from there. The chart of accounts joins the sums, not the accounts.
 """
 
 from __future__ import annotations
@@ -43,35 +43,47 @@ def form101(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnove
 
 
 def form101_series(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
-                   report_dates: Sequence, dedupe_versions: bool = False, with_r_columns: bool = True) -> DataFrame:
-    """The reports of several dates, from one pass over balances and turnover."""
+                   report_dates: Sequence, dedupe_versions: bool = False, with_r_columns: bool = True, by: Sequence[str] = ()) -> DataFrame:
+    """The reports of several dates, from one pass over balances and turnover.
+
+    ``by`` names further columns of ``accounts``; each of their values gets reports of its own.
+    """
     periods = [report_period(r) for r in report_dates]
     listed = F.array(*(F.struct(F.lit(frm).alias("from_date"), F.lit(to).alias("to_date")) for frm, to in periods))
     each = lambda test: F.inline(F.filter(listed, test))
-    acc = accounts.where(overlaps_period(min(p[0] for p in periods), max(p[1] for p in periods))).select(
-        "account_rk", LO, "account_number", "char_type", "currency_code",
-        each(lambda p: (F.col(LO) <= p["to_date"]) & (F.col(HI).isNull() | (F.col(HI) >= p["from_date"]))))
+    overlapped = lambda p: (F.col(LO) <= p["to_date"]) & (F.col(HI).isNull() | (F.col(HI) >= p["from_date"]))
+    acc = accounts.where(overlaps_period(min(p[0] for p in periods), max(p[1] for p in periods)))
+    own = ["account_rk", *by, ledger_prefix(F.col("account_number")).alias("prefix"), "char_type", is_rouble(F.col("currency_code")).alias("rouble")]
     if dedupe_versions:
-        acc = latest_overlapping_version(acc)
-    bal_in = (balances.where(F.col("on_date").isin([frm - dt.timedelta(days=1) for frm, _ in periods]))
-              .select("account_rk", F.date_add("on_date", 1).alias("from_date"), F.col("balance_out_rub").alias("bal_in")))
-    bal_out = (balances.where(F.col("on_date").isin([to for _, to in periods]))
-               .select("account_rk", F.col("on_date").alias("to_date"), F.col("balance_out_rub").alias("bal_out")))
+        acc = latest_overlapping_version(acc.select(LO, *own, each(overlapped)))
+        acc = acc.withColumn("counts_in", F.array(F.struct("from_date", "to_date"))).drop("from_date", "to_date")
+    else:
+        acc = acc.select(*own, F.filter(listed, overlapped).alias("counts_in"))
+    ends = sorted({d for frm, to in periods for d in (frm - dt.timedelta(days=1), to)})
+    bal = balances.where(F.col("on_date").isin(ends)).select("account_rk", "on_date", F.col("balance_out_rub").alias("bal"))
     turn = (turnover.where(F.col("on_date").between(F.lit(min(p[0] for p in periods)), F.lit(max(p[1] for p in periods))))
             .select("account_rk", "debet_amount_rub", "credit_amount_rub",
                     each(lambda p: (F.col("on_date") >= p["from_date"]) & (F.col("on_date") <= p["to_date"])))
             .groupBy("account_rk", "from_date", "to_date")
             .agg(F.sum("debet_amount_rub").alias("deb"), F.sum("credit_amount_rub").alias("cre")))
-    per_version = (acc.join(bal_in, ["account_rk", "from_date"], "left")
-                   .join(turn, ["account_rk", "from_date", "to_date"], "left")
-                   .join(bal_out, ["account_rk", "to_date"], "left")
-                   .withColumn("prefix", ledger_prefix(F.col("account_number"))))
-    chart = ledger.select(F.col("ledger_account").alias("ledger_no"), "chapter")
-    rows = (per_version.withColumn("prefix_no", prefix_number(F.col("prefix")))
-            .join(chart, F.col("prefix_no") == F.col("ledger_no"), "left"))
+    # A balance closes one period and opens the next; both are told apart only after the join.
+    amounts = bal.unionByName(turn, allowMissingColumns=True)
+    day = F.col("on_date")
+    meant = F.filter("counts_in", lambda p: (p["to_date"] == day) | (p["from_date"] == F.date_add(day, 1)) | (p["from_date"] == F.col("amount_from")))
+    joined = acc.join(amounts.withColumnRenamed("from_date", "amount_from").drop("to_date"), "account_rk")
+    group = [*by, "prefix", "char_type", "rouble"]
+    parts = joined.select(*group, "on_date", "bal", "deb", "cre", F.inline(meant)).select(
+        *group, "from_date", "to_date", F.when(day < F.col("from_date"), F.col("bal")).alias("bal_in"), "deb", "cre",
+        F.when(day == F.col("to_date"), F.col("bal")).alias("bal_out"))
+    parts = parts.unionByName(acc.select(*group, F.inline("counts_in")), allowMissingColumns=True)  # versions without amounts count too
 
     values = {"balance_in": "bal_in", "turn_deb": "deb", "turn_cre": "cre", "balance_out": "bal_out"}
-    rub = is_rouble(F.col("currency_code"))
+    key = [*by, "from_date", "to_date", "prefix", "char_type"]
+    sums = parts.groupBy(*key, "rouble").agg(*(F.sum(v).alias(v) for v in values.values()))
+    chart = ledger.select(F.col("ledger_account").alias("ledger_no"), "chapter")
+    rows = (sums.withColumn("prefix_no", prefix_number(F.col("prefix")))
+            .join(chart, F.col("prefix_no") == F.col("ledger_no"), "left"))
+    rub = F.col("rouble")
     aggs = []
     for m in F101_MEASURES:
         v = F.coalesce(F.col(values[m]), F.lit(0))
@@ -80,10 +92,10 @@ def form101_series(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
                     "val": F.when(~rub, v).otherwise(F.lit(0)),
                     "total": v}[b]
             aggs.append(F.sum(part).cast(MONEY).alias(f"{m}_{b}"))
-    out = (rows.groupBy("from_date", "to_date", "chapter", F.col("prefix").alias("ledger_account"),
+    out = (rows.groupBy(*by, "from_date", "to_date", "chapter", F.col("prefix").alias("ledger_account"),
                         F.col("char_type").alias("characteristic"))
            .agg(*aggs))
-    cols = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"]
+    cols = [*by, "from_date", "to_date", "chapter", "ledger_account", "characteristic"]
     for c in f101_amount_columns(with_r=with_r_columns):
         cols.append(F.lit(None).cast(MONEY).alias(c) if c.startswith("r_") else F.col(c))
     return out.select(*cols)

@@ -81,6 +81,26 @@ def test_trailing_activity_is_close_to_the_postings(spark, wh):
             assert value in amounts and sum(a < value for a in amounts) <= high * len(amounts) and sum(a <= value for a in amounts) >= low * len(amounts)
 
 
+def test_publications_made_together_equal_single_ones(spark, tmp_path):
+    f = ex.frames(spark)
+    # Amounts and rates whose rouble values are rounded: two arrivals of one day do not add up to its rounded sum.
+    feed = spark.createDataFrame([(D(2018, 1 + i % 3, 5), p[0], *p[1:3], p[3] + i / 3, (p[4] or 0) + i / 7) for p in ex.POSTINGS for i in range(6)],
+                                 f"arrived_on date, {ex.POSTINGS_DDL}")
+    inputs = Inputs(feed, f["snapshots"], f["accounts"], f["rates"], f["ledger"])
+    days, found = [D(2018, 2, 1), D(2018, 3, 1), D(2018, 4, 1)], []
+    for name in ("single", "together"):
+        wh = Warehouse(spark, str(tmp_path / name), f"h_{name}")
+        wh.create_layers()
+        publications = Publications(wh, inputs)
+        if name == "together":
+            publications.publish_all({day: days[:number] for number, day in enumerate(days, 1)})
+        else:
+            for number, day in enumerate(days, 1):
+                publications.publish(day, days[:number], days[number - 2] if number > 1 else None)
+        found.append(sorted(map(str, publications.history().collect())))
+    assert found[0] == found[1] and len(found[0]) > len(set(r.split("known_from")[0] for r in found[0]))
+
+
 def test_published_reports_can_be_asked_for_by_day(spark, wh):
     f = ex.frames(spark)
     arrivals = {0: D(2018, 1, 1), 1: D(2018, 1, 2), 2: D(2018, 2, 10), 3: D(2018, 1, 3), 4: D(2018, 3, 1), 5: D(2018, 1, 4)}
