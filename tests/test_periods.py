@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saldo.operators.balances import account_balances
 from saldo.operators.periods import OPEN_END, balance_periods, on_days, versions_from_lists
 from saldo.plans.warehouse import BALANCE, Warehouse
+from saldo.session import session_conf
 from tests import example as ex
 
 D = dt.date
@@ -72,6 +73,21 @@ def test_slices_of_days_from_periods(spark, tmp_path):
     assert len(written) == 365 and wh.read("dm", BALANCE).count() == len(found)
 
 
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    """What a task sums up before the shuffle is held in memory, so no task may read a large file whole."""
+    wh = Warehouse(spark, str(tmp_path / "wh"), "bounded_reads")
+    wh.create_layers()
+    wh.create_marts()
+    facts = str(tmp_path / "facts")
+    spark.range(0, 3_000_000, 1, 1).select(F.xxhash64("id").alias("rk")).write.option("parquet.block.size", 1 << 20).parquet(facts)
+    with session_conf(spark, **{"spark.sql.files.minPartitionNum": "1"}):  # as if every core had this much to read
+        rows = spark.read.parquet(facts).groupBy(F.spark_partition_id().cast("long").alias("account_rk")).agg(F.count("rk").alias("n"))
+        n = F.col("n").cast("decimal(23,8)")
+        wh.replace_slices("dm", BALANCE, rows.select(F.lit(START).alias("on_date"), "account_rk", n.alias("balance_out"), n.alias("balance_out_rub")), [{"on_date": START}])
+    read = [int(r.balance_out) for r in wh.read("dm", BALANCE).collect()]
+    assert sum(read) == 3_000_000 and max(read) < 2_500_000
+
+
 def test_overlapping_versions_fail(spark):
     rows = [(day(0), day(5), 1, "1", ex.ACT, 1, "810"), (day(5), day(9), 1, "1", ex.ACT, 1, "810")]
     none = spark.createDataFrame([], TURNOVER)
